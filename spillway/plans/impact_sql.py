@@ -189,7 +189,7 @@ GROUP BY d.company, d.tile_id, d."row", d.col"""
 
 DOWNSTREAM_LENGTH_SQL = f"""{_IMPACT_WITH},
 steps(company, monitor_id, tile_id, "row", col, n, km) AS (
-  SELECT company, monitor_id, tile_id, "row", col, 1, 0.0 FROM scoped WHERE scope = 'incl_48hrs'
+  SELECT company, monitor_id, tile_id, "row", col, 1, CAST(0 AS DOUBLE) FROM scoped WHERE scope = 'incl_48hrs'
   UNION ALL
   SELECT s.company, s.monitor_id, s.tile_id, c.recv_row, c.recv_col, s.n + 1,
          s.km + CASE WHEN c.recv_row <> c."row" AND c.recv_col <> c.col
