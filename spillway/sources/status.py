@@ -40,7 +40,12 @@ def _cleaned_rows(status: DataFrame) -> DataFrame:
     )
 
 
-def resolve_status_rows(cleaned: DataFrame) -> DataFrame:
+def cleaned_rows(status: DataFrame) -> DataFrame:
+    """Row-level cleaning; keeps ``raw_state`` for resolving repeats."""
+    return _cleaned_rows(status)
+
+
+def resolve_status_rows(cleaned: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per (company, monitor_id, snapshot_ts) from cleaned rows.
 
     The row with a position wins, then the greatest raw state; the remaining
@@ -50,13 +55,14 @@ def resolve_status_rows(cleaned: DataFrame) -> DataFrame:
     pick = F.max(
         F.struct(
             F.col("x").isNotNull().alias("_has_pos"),
-            F.col("raw_state").alias("_raw"),
+            F.col("raw_state").alias("raw_state"),
             *[F.col(c) for c in rest],
         )
     ).alias("_w")
-    return cleaned.groupBy(*STATUS_KEY).agg(pick).select(
-        *STATUS_KEY, *[F.col(f"_w.{c}").alias(c) for c in rest]
-    ).select(*CLEAN_STATUS_COLUMNS)
+    out = cleaned.groupBy(*STATUS_KEY).agg(pick).select(
+        *STATUS_KEY, *[F.col(f"_w.{c}").alias(c) for c in [*rest, "raw_state"]]
+    )
+    return out.select(*CLEAN_STATUS_COLUMNS, *(["raw_state"] if keep_raw else []))
 
 
 def status_feed_ingest(status: DataFrame, companies: DataFrame) -> DataFrame:
@@ -79,10 +85,14 @@ def latest_status(clean: DataFrame, as_of: datetime | str | None = None) -> Data
     ``max_by`` is an ordinary aggregate with a partial (map-side) phase, so a
     monitor with many polls is reduced before the shuffle.
     """
+    return latest_rows(clean.filter(F.col("snapshot_ts") <= ts_lit(as_of)))
+
+
+def latest_rows(clean: DataFrame) -> DataFrame:
+    """Each monitor's newest clean row."""
     rest = [c for c in CLEAN_STATUS_COLUMNS if c not in MONITOR_KEY]
     return (
-        clean.filter(F.col("snapshot_ts") <= ts_lit(as_of))
-        .groupBy(*MONITOR_KEY)
+        clean.groupBy(*MONITOR_KEY)
         .agg(F.max_by(F.struct(*rest), F.col("snapshot_ts")).alias("_l"))
         .select(*MONITOR_KEY, *[F.col(f"_l.{c}").alias(c) for c in rest])
     )
