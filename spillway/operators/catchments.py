@@ -189,7 +189,7 @@ def impact_timeline(
     live = rows.filter((n_us.isNull() | (n_us > F.lit(first_us))) & (k_lo <= k_max)).select(
         "*", F.explode(F.sequence(k_lo, k_max)).alias("_k")
     )
-    live = live.withColumn("t", F.timestamp_micros(F.lit(end_us) - F.col("_k") * step_us))
+    live = live.withColumn("t", F.timestamp_micros(F.lit(end_us) - F.col("_k").cast("long") * F.lit(step_us).cast("long")))
     scopes = F.when(is_current(), F.array(F.lit(SCOPE_CURRENT), F.lit(SCOPE_RECENT))).when(
         is_recent(), F.array(F.lit(SCOPE_RECENT))
     )
@@ -215,7 +215,7 @@ def impact_timeline(
         F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_k"),
     ).select(
         "company",
-        F.timestamp_micros(F.lit(end_us) - F.col("_k") * step_us).alias("t"),
+        F.timestamp_micros(F.lit(end_us) - F.col("_k").cast("long") * F.lit(step_us).cast("long")).alias("t"),
         F.explode(F.array(*[F.lit(s) for s in SCOPES])).alias("scope"),
     )
     out = spine.join(n_spill, ["t", "company", "scope"], "left").join(per_co, ["t", "company", "scope"], "left")

@@ -16,6 +16,7 @@ from spillway.operators import impact as imp
 from spillway.operators import spills
 from spillway.operators.network import CELL_KEY, jump_to_roots
 from spillway.plans.inputs import Inputs
+from spillway.session import as_utc
 from spillway.sources.status import latest_status as _latest
 
 
@@ -53,7 +54,10 @@ def snap_rejects(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def spill_trace(inp: Inputs, as_of=None) -> DataFrame:
-    return imp.spill_trace(_latest_for(inp, as_of), inp.tiles, inp.network())
+    """The downstream trace of both scopes, computed once per job and reference time."""
+    return inp.memo(
+        ("trace", as_utc(as_of)), lambda: imp.spill_trace(_latest_for(inp, as_of), inp.tiles, inp.network())
+    )
 
 
 def downstream_trace(spark: SparkSession, root: str, as_of=None) -> DataFrame:

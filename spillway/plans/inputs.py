@@ -37,6 +37,13 @@ class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """Share one derived DataFrame between the products of a single job."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

@@ -77,7 +77,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration step with a reliable checkpoint."""
+    """Cut the lineage of an iteration step with a reliable checkpoint.
+
+    The step is computed once and written under the shared checkpoint
+    folder, so it survives the loss of an executor, and its output
+    partitioning is kept for the joins of the next round.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
