@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.timecols import minutes_between, utc_day_number
 from spillway.operators.ordered import with_next, with_previous
-from spillway.session import ts_lit
+from spillway.session import materialize, ts_lit
 from spillway.sources.alerts import with_alert_state
 
 MONITOR_KEY = ["company", "monitor_id"]
@@ -38,6 +38,7 @@ def replayed_alerts(clean_alerts: DataFrame, as_of: datetime | str | None = None
 def state_periods(clean_alerts: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     """Every period of every state: (company, monitor_id, state, start_seq, start_ts, stop_ts, ongoing, duration_min)."""
     changes = replayed_alerts(clean_alerts, as_of).filter(F.col("state") != F.col("prev_state"))
+    changes = materialize(changes.select(*MONITOR_KEY, "seq", "ts", "state", "_day"))
     changes = with_next(changes, MONITOR_KEY, "_day", ["ts", "seq"], ["ts"])
     end = F.coalesce(F.col("next_ts"), ts_lit(as_of))
     return changes.select(

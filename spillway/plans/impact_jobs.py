@@ -16,7 +16,7 @@ from spillway.operators import impact as imp
 from spillway.operators import spills
 from spillway.operators.network import CELL_KEY, jump_to_roots
 from spillway.plans.inputs import Inputs
-from spillway.session import as_utc
+from spillway.session import as_utc, materialize
 from spillway.sources.status import latest_status as _latest
 
 
@@ -88,8 +88,13 @@ def impact_points(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def reach_vertices_for(inp: Inputs, as_of=None) -> DataFrame:
-    cells = imp.upstream_count(spill_trace(inp, as_of))
-    return imp.reach_vertices(cells, inp.network(), inp.max_rounds)
+    """Vertices of the impacted reaches of both scopes, computed once per job."""
+
+    def build() -> DataFrame:
+        cells = imp.upstream_count(spill_trace(inp, as_of))
+        return materialize(imp.reach_vertices(cells, inp.network(), inp.max_rounds))
+
+    return inp.memo(("reach_vertices", as_utc(as_of)), build)
 
 
 def impacted_reaches(spark: SparkSession, root: str, as_of=None) -> DataFrame:

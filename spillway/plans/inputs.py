@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spillway.operators.network import DrainageNetwork, max_rounds_for
-from spillway.session import prepare
+from spillway.session import materialize, prepare
 from spillway.sources.alerts import split_alerts
 from spillway.sources.grid import drainage_network_build
 from spillway.sources.status import status_feed_ingest
@@ -74,11 +74,13 @@ class Inputs:
 
     @cached_property
     def status_clean(self) -> DataFrame:
-        return status_feed_ingest(self.table("edm_status"), self.companies)
+        """The clean status table, resolved once and shared by every consumer of the job."""
+        return materialize(status_feed_ingest(self.table("edm_status"), self.companies))
 
     @cached_property
     def alert_split(self) -> tuple[DataFrame, DataFrame]:
-        return split_alerts(self.table("edm_alerts"))
+        """(clean, rejected) alerts from one de-duplication of the log."""
+        return split_alerts(self.table("edm_alerts"), materialize)
 
     @property
     def alerts_clean(self) -> DataFrame:

@@ -35,9 +35,15 @@ def earliest_deliveries(alerts: DataFrame) -> DataFrame:
     ).withColumn("alert", normalize_alert(F.col("raw_alert")))
 
 
-def split_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, rejects) from raw alert rows, each one row per key."""
+def split_alerts(alerts: DataFrame, store=None) -> tuple[DataFrame, DataFrame]:
+    """(clean, rejects) from raw alert rows, each one row per key.
+
+    ``store``, when given, materialises the de-duplicated deliveries so both
+    outputs (and every later reader) share one shuffle of the log.
+    """
     first = earliest_deliveries(alerts)
+    if store is not None:
+        first = store(first)
     known = alert_is_known(F.col("alert"))
     clean = first.filter(known).select(*CLEAN_ALERT_COLUMNS)
     rejects = first.filter(~known | F.col("alert").isNull()).select(
