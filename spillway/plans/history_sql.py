@@ -296,3 +296,18 @@ SELECT k.company, k.monitor_id, a.permit_no, a.site_name, a.x, a.y, a.receiving_
   coalesce(p.n_polls, 0) AS n_polls, coalesce(l.n_alerts, 0) AS n_alerts
 FROM keys k LEFT JOIN attrs a USING (company, monitor_id) LEFT JOIN polls p USING (company, monitor_id)
 LEFT JOIN al l USING (company, monitor_id)"""
+
+STREAM_STATUS_INGEST_SQL = f"""WITH {CLEAN_STATUS_CTE.lstrip()}
+SELECT company, monitor_id, snapshot_ts, site_name, x, y, state, last_stop_ts FROM clean_status"""
+
+STREAM_ALERT_INGEST_SQL = f"""{_W}
+SELECT company, monitor_id, seq, ts, alert, received_ts FROM clean_alerts"""
+
+LIVE_DISCHARGING_COUNT_SQL = f"""WITH {CLEAN_STATUS_CTE.lstrip()},
+newest AS (SELECT company, max(snapshot_ts) AS snapshot_ts FROM clean_status GROUP BY company)
+SELECT c.company, c.snapshot_ts,
+  count(DISTINCT monitor_id) FILTER (WHERE state = 'discharging') AS n_discharging,
+  count(DISTINCT monitor_id) FILTER (WHERE state = 'dry') AS n_dry,
+  count(DISTINCT monitor_id) FILTER (WHERE state = 'offline') AS n_offline,
+  count(DISTINCT monitor_id) FILTER (WHERE state = 'unknown') AS n_unknown
+FROM clean_status c JOIN newest n USING (company, snapshot_ts) GROUP BY c.company, c.snapshot_ts"""
