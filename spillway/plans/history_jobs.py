@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spillway.operators import alert_reports as ar
 from spillway.operators import history as h
 from spillway.operators import history_stats as hs
 from spillway.operators import monitors as mon
+from spillway.functions.timecols import utc_date
 from spillway.plans.inputs import Inputs
-from spillway.sources.status import latest_status
+from spillway.plans.publish import publish_root
+from spillway.sources.alerts import CLEAN_ALERT_COLUMNS
+from spillway.sources.status import CLEAN_STATUS_COLUMNS, latest_status, status_quarantine
 
 
 def _periods(inp: Inputs, as_of) -> DataFrame:
@@ -20,9 +24,19 @@ def _discharges(inp: Inputs, as_of) -> DataFrame:
     return h.discharge_events(_periods(inp, as_of))
 
 
-def alert_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean alert table: one row per key, earliest delivery, known alert names."""
-    return Inputs(spark, root).alerts_clean
+def alert_log_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Clean alert table: one row per key, earliest delivery, known alert names.
+
+    Writes the clean table (partitioned by company and UTC day of the
+    alert) and the quarantine of rejected alerts, and returns the stored
+    clean table.
+    """
+    inp = Inputs(spark, root)
+    out = publish_root(spark, out_root)
+    clean = inp.alerts_clean.withColumn("day", utc_date(F.col("ts")))
+    clean.write.mode("overwrite").partitionBy("company", "day").parquet(f"{out}/alerts_clean")
+    inp.alerts_rejected.write.mode("overwrite").partitionBy("company").parquet(f"{out}/alerts_quarantine")
+    return spark.read.parquet(f"{out}/alerts_clean").select(*CLEAN_ALERT_COLUMNS)
 
 
 def alert_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -30,9 +44,19 @@ def alert_rejects(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).alerts_rejected
 
 
-def status_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean status table of the active companies."""
-    return Inputs(spark, root).status_clean
+def status_feed_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Clean status table of the active companies.
+
+    Writes the clean table (partitioned by company and UTC day of the poll)
+    and the quarantine of rows with an unknown state or no position, and
+    returns the stored clean table.
+    """
+    inp = Inputs(spark, root)
+    out = publish_root(spark, out_root)
+    clean = inp.status_clean.withColumn("day", utc_date(F.col("snapshot_ts")))
+    clean.write.mode("overwrite").partitionBy("company", "day").parquet(f"{out}/status_clean")
+    status_quarantine(inp.status_clean).write.mode("overwrite").parquet(f"{out}/status_quarantine")
+    return spark.read.parquet(f"{out}/status_clean").select(*CLEAN_STATUS_COLUMNS)
 
 
 def discharge_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:

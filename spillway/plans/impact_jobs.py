@@ -16,6 +16,7 @@ from spillway.operators import impact as imp
 from spillway.operators import spills
 from spillway.operators.network import CELL_KEY, jump_to_roots
 from spillway.plans.inputs import Inputs
+from spillway.plans.publish import publish_root
 from spillway.session import as_utc, materialize
 from spillway.sources.status import latest_status as _latest
 
@@ -102,12 +103,18 @@ def impacted_reaches(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return imp.impacted_reaches(reach_vertices_for(Inputs(spark, root), as_of))
 
 
-def drainage_network_build(spark: SparkSession, root: str) -> DataFrame:
-    """One row per drainage cell with receiver, centre and area; fails on cycles."""
+def drainage_network_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One row per drainage cell with receiver, centre and area; fails on cycles.
+
+    Writes the cell table (partitioned by tile) and returns it.
+    """
     inp = Inputs(spark, root)
-    return inp.network(strict=True).cells.select(
+    out = publish_root(spark, out_root)
+    cells = inp.network(strict=True).cells.select(
         "company", "tile_id", "row", "col", "recv_row", "recv_col", "x", "y", "area_km2"
     )
+    cells.write.mode("overwrite").partitionBy("company").parquet(f"{out}/drainage_cells")
+    return cells
 
 
 def reproject_points(spark: SparkSession, root: str) -> DataFrame:
