@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for catchment and network-integrity queries."""
+"""Reference SQL (DuckDB dialect) for catchment, integrity and time-comparison queries."""
 
 from spillway.plans.history_sql import ALERTS_CTE
-from spillway.plans.impact_sql import CELLS_CTE, CLEAN_STATUS_CTE, PLACED_CTE
+from spillway.plans.impact_sql import AS_OF_SQL, CELLS_CTE, CLEAN_STATUS_CTE, PLACED_CTE
 
 _WALK = """
 walk(tile_id, src_row, src_col, "row", col, hops) AS (
@@ -65,3 +65,73 @@ down(company, monitor_id, total_min, tile_id, "row", col) AS (
 )
 SELECT company, tile_id, "row", col, count(*) AS n_monitors, sum(total_min) AS exposure_min
 FROM down GROUP BY company, tile_id, "row", col"""
+
+_CLEAN_ONLY = CLEAN_STATUS_CTE.split(",\nlatest AS (")[0]
+_SCOPE_TRACE = """
+spill_at AS (
+  SELECT 'excl_48hrs' AS scope, * FROM located_at WHERE state = 'discharging'
+  UNION ALL
+  SELECT 'incl_48hrs' AS scope, * FROM located_at
+  WHERE state = 'discharging'
+     OR (last_stop_ts >= snapshot_ts - INTERVAL 48 HOURS AND last_stop_ts <= snapshot_ts)
+),
+trace_at(t, scope, company, monitor_id, tile_id, "row", col) AS (
+  SELECT t, scope, company, monitor_id, tile_id, "row", col FROM spill_at
+  UNION ALL
+  SELECT d.t, d.scope, d.company, d.monitor_id, d.tile_id, c.recv_row, c.recv_col
+  FROM trace_at d JOIN cells c ON c.tile_id = d.tile_id AND c."row" = d."row" AND c.col = d.col
+  WHERE c.recv_row IS NOT NULL
+),
+counts_at AS (
+  SELECT t, scope, company, tile_id, "row", col, count(*) AS n
+  FROM trace_at GROUP BY t, scope, company, tile_id, "row", col
+)"""
+
+
+def _at_times(times_sql: str) -> str:
+    return f"""WITH RECURSIVE {_CLEAN_ONLY},{CELLS_CTE},
+times AS ({times_sql}),
+latest_at AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT tm.t, c.*, row_number() OVER (PARTITION BY tm.t, c.company, c.monitor_id ORDER BY c.snapshot_ts DESC) AS rn
+    FROM times tm JOIN clean_status c ON c.snapshot_ts <= tm.t) WHERE rn = 1
+),
+located_at AS (
+  SELECT l.*, g.tile_id,
+    CAST(floor((g.origin_y - l.y) / g.cell_size_m) AS INTEGER) AS "row",
+    CAST(floor((l.x - g.origin_x) / g.cell_size_m) AS INTEGER) AS col
+  FROM latest_at l JOIN grid_tiles g ON g.company = l.company
+  WHERE l.x IS NOT NULL AND l.y IS NOT NULL
+    AND floor((g.origin_y - l.y) / g.cell_size_m) BETWEEN 0 AND g.n_rows - 1
+    AND floor((l.x - g.origin_x) / g.cell_size_m) BETWEEN 0 AND g.n_cols - 1
+),{_SCOPE_TRACE}"""
+
+
+IMPACT_CHANGE_BETWEEN_SNAPSHOTS_SQL = _at_times(
+    f"SELECT {AS_OF_SQL} AS t UNION ALL SELECT {AS_OF_SQL} - INTERVAL 15 MINUTES"
+) + f"""
+SELECT coalesce(a.scope, b.scope) AS scope, coalesce(a.company, b.company) AS company,
+  coalesce(a.tile_id, b.tile_id) AS tile_id, coalesce(a."row", b."row") AS "row", coalesce(a.col, b.col) AS col,
+  coalesce(b.n, 0) AS n_before, coalesce(a.n, 0) AS n_after,
+  CASE WHEN coalesce(b.n, 0) = 0 THEN 'appeared' WHEN coalesce(a.n, 0) = 0 THEN 'cleared' ELSE 'changed' END AS change
+FROM (SELECT * FROM counts_at WHERE t = {AS_OF_SQL}) a
+FULL JOIN (SELECT * FROM counts_at WHERE t = {AS_OF_SQL} - INTERVAL 15 MINUTES) b
+  ON a.scope = b.scope AND a.tile_id = b.tile_id AND a."row" = b."row" AND a.col = b.col
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)"""
+
+IMPACT_TIMELINE_SQL = _at_times(
+    f"SELECT {AS_OF_SQL} - k * INTERVAL 15 MINUTES AS t FROM range(192) r(k)"
+) + """,
+spine AS (
+  SELECT tm.t, c.company, s.scope
+  FROM times tm,
+       (SELECT DISTINCT g.company FROM grid_tiles g JOIN water_companies w USING (company) WHERE w.active) c,
+       (SELECT 'excl_48hrs' AS scope UNION ALL SELECT 'incl_48hrs') s
+)
+SELECT sp.t, sp.company, sp.scope,
+  coalesce((SELECT count(*) FROM latest_at l WHERE l.t = sp.t AND l.company = sp.company
+            AND (l.state = 'discharging' OR (sp.scope = 'incl_48hrs' AND l.last_stop_ts >= l.snapshot_ts - INTERVAL 48 HOURS
+                                              AND l.last_stop_ts <= l.snapshot_ts))), 0) AS n_spilling,
+  coalesce((SELECT count(*) FROM counts_at k WHERE k.t = sp.t AND k.company = sp.company AND k.scope = sp.scope), 0) AS n_cells,
+  coalesce((SELECT max(n) FROM counts_at k WHERE k.t = sp.t AND k.company = sp.company AND k.scope = sp.scope), 0) AS max_upstream
+FROM spine sp"""
