@@ -34,8 +34,25 @@ class CyclicNetworkError(ValueError):
     """A flow path revisits a cell, so the network is not a forest."""
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+# Cells per partition of the stored network tables (a few tens of MB each).
+CELLS_PER_PARTITION = 1_000_000
+
+
+def _tile_sizes(tiles: DataFrame) -> tuple[int, int]:
+    """(largest tile, all tiles) in cells, from the small tile table."""
+    n = F.col("n_rows").cast("long") * F.col("n_cols")
+    row = tiles.agg(F.max(n), F.sum(n)).first()
+    return int(row[0] or 1), int(row[1] or 1)
+
+
+def partitions_for(tiles: DataFrame) -> int:
+    """Partitions for the network tables: the shuffle width, more for very large networks.
+
+    Never fewer than ``spark.sql.shuffle.partitions``, so joins against the
+    stored tables keep their partitioning instead of reshuffling them.
+    """
+    width = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(width, math.ceil(_tile_sizes(tiles)[1] / CELLS_PER_PARTITION))
 
 
 def max_rounds_for(tiles: DataFrame) -> int:
@@ -44,7 +61,7 @@ def max_rounds_for(tiles: DataFrame) -> int:
     A path without cycles has fewer edges than its tile has cells, so 2**k
     at or above the largest tile's cell count cannot be reached.
     """
-    biggest = tiles.agg(F.max(F.col("n_rows").cast("long") * F.col("n_cols"))).first()[0] or 1
+    biggest = _tile_sizes(tiles)[0]
     return max(1, math.ceil(math.log2(max(biggest, 2)))) + 1
 
 
@@ -60,7 +77,7 @@ class DrainageNetwork:
     @classmethod
     def build(cls, cells: DataFrame, tiles: DataFrame, strict: bool = True) -> "DrainageNetwork":
         """Build the jump tables; raise on a cycle when ``strict``."""
-        n = _partitions(cells)
+        n = partitions_for(tiles)
         bound = max_rounds_for(tiles)
         cells = materialize(cells.repartition(n, *CELL_KEY))
         jump = cells.filter(F.col("recv_row").isNotNull()).select(

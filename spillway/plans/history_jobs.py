@@ -27,14 +27,12 @@ def _discharges(inp: Inputs, as_of) -> DataFrame:
 def alert_log_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Clean alert table: one row per key, earliest delivery, known alert names.
 
-    Writes the clean table (partitioned by company and UTC day of the
-    alert) and the quarantine of rejected alerts, and returns the stored
-    clean table.
+    Writes the clean table (partitioned by company) and the quarantine of
+    rejected alerts, and returns the stored clean table.
     """
     inp = Inputs(spark, root)
     out = publish_root(spark, out_root)
-    clean = inp.alerts_clean.withColumn("day", utc_date(F.col("ts")))
-    clean.write.mode("overwrite").partitionBy("company", "day").parquet(f"{out}/alerts_clean")
+    inp.alerts_clean.write.mode("overwrite").partitionBy("company").parquet(f"{out}/alerts_clean")
     inp.alerts_rejected.write.mode("overwrite").partitionBy("company").parquet(f"{out}/alerts_quarantine")
     return spark.read.parquet(f"{out}/alerts_clean").select(*CLEAN_ALERT_COLUMNS)
 
