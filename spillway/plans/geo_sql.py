@@ -28,3 +28,19 @@ SELECT * FROM per
 UNION ALL
 SELECT doc_id, -1, CAST(sum(n_vertices) AS BIGINT), min(min_x), min(min_y), max(max_x), max(max_y) FROM per GROUP BY doc_id
 """
+
+GEOJSON_FEATURE_INGEST_SQL = """
+WITH docs AS (
+  SELECT doc_id, company, kind, body FROM geo_docs
+  WHERE body IS NOT NULL AND json_valid(body) AND json_extract_string(body, '$.type') = 'FeatureCollection'
+),
+feats AS (
+  SELECT d.doc_id, d.company, d.kind, CAST(f.key AS INTEGER) AS feature_no, f.value AS feat
+  FROM docs d, json_each(json_extract(d.body, '$.features')) f
+)
+SELECT doc_id, company, kind, feature_no, json_extract_string(feat, '$.geometry.type') AS geom_type,
+  CAST(len(regexp_extract_all(coalesce(CAST(json_extract(feat, '$.geometry.coordinates') AS VARCHAR), ''), '\\[\\s*(-?[0-9.eE+-]+)\\s*,\\s*(-?[0-9.eE+-]+)\\s*[,\\]]', 1)) AS INTEGER) AS n_vertices,
+  CAST(json_extract(feat, '$.geometry.coordinates') AS VARCHAR) AS coordinates,
+  CAST(json_extract(feat, '$.properties') AS VARCHAR) AS properties
+FROM feats
+"""
