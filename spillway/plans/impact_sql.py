@@ -198,3 +198,31 @@ steps(company, monitor_id, tile_id, "row", col, n, km) AS (
   WHERE c.recv_row IS NOT NULL
 )
 SELECT company, monitor_id, max(n) AS n_cells, max(km) AS length_km FROM steps GROUP BY company, monitor_id"""
+
+IMPACTED_REACHES_SQL = f"""{_IMPACT_WITH},
+impacted AS (SELECT DISTINCT scope, company, tile_id, "row", col FROM trace),
+impc AS (
+  SELECT i.scope, i.company, i.tile_id, i."row", i.col, c.recv_row, c.recv_col, c.x, c.y
+  FROM impacted i JOIN cells c USING (tile_id, "row", col)
+),
+donors AS (
+  SELECT scope, tile_id, recv_row AS "row", recv_col AS col, count(*) AS n
+  FROM impc WHERE recv_row IS NOT NULL GROUP BY scope, tile_id, recv_row, recv_col
+),
+flagged AS (
+  SELECT p.*, coalesce(d.n, 0) <> 1 AS is_head
+  FROM impc p LEFT JOIN donors d USING (scope, tile_id, "row", col)
+),
+walk(scope, company, tile_id, head_row, head_col, "row", col, pos, is_head, x, y) AS (
+  SELECT scope, company, tile_id, "row", col, "row", col, 0, is_head, x, y FROM flagged WHERE is_head
+  UNION ALL
+  SELECT w.scope, w.company, w.tile_id, w.head_row, w.head_col, n."row", n.col, w.pos + 1, n.is_head, n.x, n.y
+  FROM walk w
+  JOIN flagged cur ON cur.scope = w.scope AND cur.tile_id = w.tile_id AND cur."row" = w."row" AND cur.col = w.col
+  JOIN flagged n ON n.scope = w.scope AND n.tile_id = cur.tile_id AND n."row" = cur.recv_row AND n.col = cur.recv_col
+  WHERE w.pos = 0 OR NOT w.is_head
+)
+SELECT scope, company, tile_id AS head_tile_id, head_row, head_col, CAST(count(*) AS INTEGER) AS n_vertices,
+       list([x, y] ORDER BY pos) AS coords
+FROM walk GROUP BY scope, company, tile_id, head_row, head_col
+HAVING count(*) > 1"""

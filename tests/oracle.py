@@ -22,6 +22,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
