@@ -15,6 +15,8 @@ from spillway.llm.tables import stored, whole_text
 
 MARGINS = ("source", "lang", "topic")
 NO_VALUE = "(none)"
+# Exponents that flatten the present shares where no targets are given; 1 leaves them as they are.
+TEMPER = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 
 
 def text_topic(text: Column) -> Column:
@@ -40,13 +42,13 @@ def _targets(cells: DataFrame, margin: str, given: dict[str, float] | None, temp
     return sizes.join(F.broadcast(total)).select(margin, (F.col("raw") / F.col("total")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = 0.7, tolerance: float = 1e-3, most_sweeps: int = 25) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: dict[str, float] = TEMPER, tolerance: float = 1e-3, most_sweeps: int = 25) -> DataFrame:
     """Add `fitted`, each cell's share of the words once all marginals are within `tolerance` of their targets.
 
     `cells` has source, lang, topic and words > 0. Targets that no weights can
     meet, because cells are missing, are met as closely as the sweeps get.
     """
-    goals = {m: stored(_targets(cells, m, (targets or {}).get(m), temper), f"target-{m}") for m in MARGINS}
+    goals = {m: stored(_targets(cells, m, (targets or {}).get(m), temper.get(m, 1.0)), f"target-{m}") for m in MARGINS}
     fitted = cells.withColumn("fitted", F.col("words").cast("double"))
     for _ in range(most_sweeps):
         error = F.lit(0.0)
@@ -80,15 +82,15 @@ def _scale(cells: DataFrame, budget: float) -> float:
 
 
 def mix_sources(
-    documents: DataFrame, keep_share: float = 0.5, targets: dict[str, dict[str, float]] | None = None, temper: float = 0.7, seed: int = 17,
+    documents: DataFrame, keep_share: float = 0.5, targets: dict[str, dict[str, float]] | None = None, temper: dict[str, float] = TEMPER, seed: int = 17,
     topic: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """All rows and columns of `documents`, with a struct column `mix`: topic, n_words, weight, probability, sampled.
 
     About `keep_share` of all words is drawn. `weight` is a cell's target share
     of the words against its present share. `targets` gives wanted shares
-    per source, lang or topic; without them the present shares are flattened to
-    the power `temper`. Null sources, languages and topics form a group of
+    per source, lang or topic; without them the present shares are flattened by
+    the exponents in `temper`. Null sources, languages and topics form a group of
     their own. Texts without words get the probability of their cell if it has
     words elsewhere, else 1. Equal rows share their fate; the choice
     depends only on seed, id and text.
