@@ -25,10 +25,12 @@ from spillway.llm.wordarrays import text_chunks
 SPACE = "▁"
 _SEPARATOR = 0
 _UNKNOWN = 1
-# Bytes of text that are indexed together.
-INDEXED_BYTES = 6_000_000
+# Bytes of text that are encoded together.
+INDEXED_BYTES = 2_000_000
+# Distinct units in one suffix array; their edges take about 100 MB.
+INDEXED_UNITS = 25_000
 # Distinct units whose encodings a worker remembers before it starts anew.
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 250_000
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -146,8 +148,8 @@ class Encoder:
             self.forget()
         units = [self.unit.findall(" " + t) if t else [] for t in texts]
         new = [u for u in dict.fromkeys(x for doc in units for x in doc) if u not in self.known]
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), INDEXED_UNITS):
+            self._learn(new[at : at + INDEXED_UNITS])
         counts = np.array([len(u) for u in units], np.int64)
         rows = np.fromiter(map(self.known.__getitem__, (x for doc in units for x in doc)), np.int64, counts.sum())
         lengths = self.lengths[rows]
