@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import mixing, near_duplicates, personal_data, sentencepieces, toxicity
+from spillway.llm import mixing, near_duplicates, personal_data, quality, secret_scan, sentencepieces, top_vectors, toxicity
 from spillway.llm.tables import id_fold, read_table
 
 
@@ -59,3 +59,28 @@ def documents_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, checked by decoding them."""
     coded = sentencepieces.encode(read_table(spark, folder, "documents"))
     return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "restored")
+
+
+def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    judged = quality.judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "stats.*", "base_failed", "kept", "distance")
+
+
+def documents_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the three base rules, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *(n_of_kind(base, kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_list(base).cast("binary"), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_vectors.top_matches(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
