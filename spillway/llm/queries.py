@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import mixing, near_duplicates, personal_data, quality, secret_scan, sentencepieces, top_vectors, toxicity
+from spillway.llm import language_model, mixing, near_duplicates, page_text, personal_data, quality, secret_scan, sentencepieces, top_vectors, toxicity
 from spillway.llm.tables import id_fold, read_table
 
 
@@ -84,3 +84,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return top_vectors.top_matches(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def documents_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from training."""
+    held_out = id_fold(F.col("doc_id"), 7) == 2
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def pages_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    found = page_text.extract_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillway.llm.tables import stored
@@ -133,6 +133,6 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
         queries.select("width", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("values").alias("query_values")), ["width", "query_block"]
     )
     near = met.repartition(F.col("block"), F.col("query_block")).select("ids", "values", "query_ids", "query_values").mapInArrow(search, "query_id long, id long, score long")
-    # k rows of each block are left of each query
-    best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "id"))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("at", "hit")).select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.id").alias("id"), (-F.col("hit.minus")).alias("score"))
+    # k rows of each block are left of each query; the planner cuts them to k again before the shuffle
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
