@@ -121,26 +121,25 @@ def _chances(w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.n
 
 def _descend(table: np.ndarray, rows: np.ndarray, error: np.ndarray, rate: float) -> None:
     """Move each table row by its mean error; rows met a few times only move less."""
-    order = np.argsort(rows, kind="stable")
-    sorted_rows = rows[order]
-    cut = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-    total = np.add.reduceat(error[order], cut, 0)
-    met = np.diff(np.append(cut, len(rows)))
-    table[sorted_rows[cut]] += rate * total / (met + 20.0)[:, None]
+    width = table.shape[1]
+    cells = (rows.astype(np.int64) * width)[:, None] + np.arange(width)
+    total = np.bincount(cells.ravel(), error.ravel(), table.size).reshape(table.shape)
+    met = np.bincount(rows, minlength=len(table))
+    table += rate * total / (met + 20.0)[:, None]
 
 
 def _learn(w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.ndarray, np.ndarray], rate: float) -> None:
     classes, inner, common = _chances(w, outcome, rank, rows)
     classes *= -1
     classes[np.arange(len(outcome)), outcome] += 1
-    for column in rows[0].T:
-        _descend(w.by_class, column, classes, rate)
+    for n, column in enumerate(rows[0].T):
+        _descend(w.by_class[n * CLASS_ROWS : (n + 1) * CLASS_ROWS], column - n * CLASS_ROWS, classes, rate)
     if len(common):
         inner *= -1
         inner[np.arange(len(common)), rank[common] % CLASS_WORDS] += 1
-        flat = w.by_word.reshape(-1, CLASS_WORDS)
-        for column in rows[1].T:
-            _descend(flat, column[common] * COMMON_CLASSES + outcome[common], inner, rate)
+        for n, column in enumerate(rows[1].T):
+            table = w.by_word[n * WORD_ROWS : (n + 1) * WORD_ROWS].reshape(-1, CLASS_WORDS)
+            _descend(table, (column[common] - n * WORD_ROWS) * COMMON_CLASSES + outcome[common], inner, rate)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
