@@ -20,13 +20,15 @@ from spillway.llm.components import connected
 from spillway.llm.tables import stored, whole_text
 from spillway.llm.wordarrays import find_words, mix, text_chunks
 
-SKETCH = 64
+SKETCH = 160
 # Lists for large sets are keyed by RUN retained values in a row among the RUN_DEPTH smallest. For two
 # sets at similarity 0.8 the chance that no run survives is below one in a million.
 RUN = 3
 RUN_DEPTH = 40
-# An estimate from 64 values has a standard deviation of 0.05 at similarity 0.8; this is over six of them.
-ESTIMATE_MARGIN = 0.33
+# Estimates may fall this many standard deviations short of the similarity before a pair is dropped.
+DEVIATIONS = 6.0
+# Sets of up to this many shingles are listed by single values.
+SMALL = 75
 
 _U = np.uint64
 
@@ -52,29 +54,49 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.int64)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+def _lists(arrays: list[np.ndarray], kind: type = np.int64) -> pa.ListArray:
     ends = np.cumsum([0] + [len(a) for a in arrays]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, kind), *arrays])))
 
 
-def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_key, doc_id, size, two checksums of the whole set, and the retained values."""
+def _list_keys(values: np.ndarray, similarity: float) -> np.ndarray:
+    """The inverted lists that a set belongs to.
+
+    Two small sets at the threshold must share one of their first
+    n - ceil(similarity * n) + 1 values, so these lists miss nothing. Large
+    sets use runs. Sizes in between use both, so that sets of the two kinds meet.
+    """
+    n, v, found = len(values), values.view(_U), [np.zeros(0, _U)]
+    if n <= SMALL:
+        found.append(mix(v[: n - math.ceil(similarity * n - 1e-9) + 1 if n else 0]))
+    if n >= math.floor(similarity * SMALL):
+        v = v[:RUN_DEPTH]
+        run = v[: len(v) - RUN + 1].copy()
+        for k in range(1, RUN):
+            run = run * _U(0x9E3779B97F4A7C15) + v[k : len(v) - RUN + 1 + k]
+        found.append(mix(run + _U(1)))
+    return np.concatenate(found).view(np.int64)
+
+
+def _sketches(docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """doc_key, doc_id, size, two checksums of the whole set, the retained values (their upper halves) and list keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, low, high, kept = [], [], [], []
+            sizes, low, high, kept, keys = [], [], [], [], []
             for values in _shingle_sets(batch.column("text"), width):
                 sizes.append(len(values))
                 low.append(int(values.sum()))
                 high.append(int(mix(values.view(_U)).view(np.int64).sum()))
-                kept.append(values[:SKETCH].copy())
+                kept.append((values[:SKETCH] >> 32).astype(np.int32))
+                keys.append(_list_keys(values, similarity))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), _lists(kept)],
-                ["doc_key", "doc_id", "size", "low", "high", "sketch"],
+                [batch.column("doc_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), _lists(kept, np.int32), _lists(keys)],
+                ["doc_key", "doc_id", "size", "low", "high", "sketch", "list_keys"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"doc_key long, doc_id {kind}, size long, low long, high long, sketch array<long>")
+    return docs.mapInArrow(sketch, f"doc_key long, doc_id {kind}, size long, low long, high long, sketch array<int>, list_keys array<long>")
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -86,49 +108,21 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_key long, shingles array<long>")
 
 
-def _list_keys(classes: DataFrame, similarity: float) -> DataFrame:
-    """(list_key, doc_key): the inverted lists that each set belongs to.
+def _may_be_alike(similarity: float) -> Column:
+    """Sizes allow the similarity, and the union sketch of a and b does not speak against it.
 
-    Two small sets at the threshold must share one of their first
-    n - ceil(similarity * n) + 1 values, so these lists miss nothing. Large
-    sets use runs. Sizes in between use both, so that sets of the two kinds meet.
+    At the similarity the union has u members, of which the sketch holds k; the
+    share of common ones among k of u has the deviation used here. Where the
+    sketches hold everything it is 0 and the estimate is exact.
     """
-    # so that the values a small set must be listed under always lie within its sketch
-    small = min(75, int((SKETCH - 2) / max(1 - similarity, 1e-9)))
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, found = [], []
-            for doc, n, values in zip(batch.column("doc_key").to_pylist(), batch.column("size").to_pylist(), batch.column("sketch")):
-                v = values.values.to_numpy().view(_U)
-                if n <= small:
-                    found.append(mix(v[: n - math.ceil(similarity * n - 1e-9) + 1]))
-                    owners.append(np.full(len(found[-1]), doc))
-                if n >= math.floor(similarity * small):
-                    v = v[:RUN_DEPTH]
-                    run = v[: len(v) - RUN + 1].copy()
-                    for k in range(1, RUN):
-                        run = run * _U(0x9E3779B97F4A7C15) + v[k : len(v) - RUN + 1 + k]
-                    found.append(mix(run + _U(1)))
-                    owners.append(np.full(len(run), doc))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners).astype(np.int64))], ["list_key", "doc_key"])
-
-    return classes.select("doc_key", "size", "sketch").mapInArrow(keys, "list_key long, doc_key long")
-
-
-def _may_be_alike(similarity: float) -> Column:
-    """Sizes allow the similarity, and the union sketch of a and b does not speak against it."""
     a, b = F.col("a.sketch"), F.col("b.sketch")
-    both = F.array_intersect(a, b)
     union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    share = F.size(F.array_intersect(union, both)) / F.size(union)
-    return (
-        (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * (similarity - 1e-9))
-        # a cheap bound first: the common values of the union sketch are among all common values
-        & (F.size(both) >= (similarity - ESTIMATE_MARGIN) * F.least(F.lit(SKETCH), F.greatest("a.size", "b.size")))
-        & (share >= similarity - ESTIMATE_MARGIN)
-    )
+    share = F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+    u = (F.col("a.size") + F.col("b.size")) / (1 + similarity)
+    k = F.least(F.lit(float(SKETCH)), u)
+    deviation = F.sqrt(similarity * (1 - similarity) / k * F.greatest(1 - k / u, F.lit(0.0)))
+    # upper halves of hashes may agree by chance, which moves the count by one at most in practice
+    return (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * (similarity - 1e-9)) & (share >= similarity - DEVIATIONS * deviation - 1.5 / k)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -166,27 +160,27 @@ def near_duplicate_groups(
 
     Links that join members of one component already are not looked for: each
     list first links its members to one of them, and only pairs still in
-    different components are compared afterwards. A group of n near copies
-    thus costs about n comparisons instead of n squared.
+    different components are compared afterwards.
     """
     docs = documents.select(documents[id_col].alias("doc_id"), whole_text(documents, text_col).alias("text"))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", "text")
-    sketches = stored(_sketches(docs, shingle_words), "sketches")
+    sketches = stored(_sketches(docs, shingle_words, similarity), "sketches")
 
     same_set = ["size", "low", "high"]
     classes = stored(
-        sketches.where("size > 0").groupBy(*same_set).agg(F.min("doc_key").alias("doc_key"), F.min("doc_id").alias("min_id"), F.min_by("sketch", "doc_key").alias("sketch")),
+        sketches.where("size > 0").groupBy(*same_set).agg(F.min("doc_key").alias("doc_key"), F.min("doc_id").alias("min_id"), F.min_by(F.struct("sketch", "list_keys"), "doc_key").alias("kept"))
+        .select(*same_set, "doc_key", "min_id", "kept.*"),
         "set-classes",
     )
-    entries = stored(_list_keys(classes, similarity), "list-entries")
+    entries = stored(classes.select("doc_key", F.explode("list_keys").alias("list_key")), "list-entries")
     hubs = entries.groupBy("list_key").agg(F.count("*").alias("n"), F.min("doc_key").alias("hub")).where("n > 1").drop("n")
     shared = stored(entries.join(hubs, "list_key"), "shared-lists")
 
-    members = classes.select("doc_key", "size", "sketch")
+    members = classes.select("doc_key", "size", "sketch", "list_keys")
     hub_pairs = shared.where("hub <> doc_key").select(F.col("hub").alias("left"), F.col("doc_key").alias("right")).distinct()
     hub_pairs = (
-        hub_pairs.join(members.alias("a"), F.col("left") == F.col("a.doc_key"))
-        .join(members.alias("b"), F.col("right") == F.col("b.doc_key"))
+        hub_pairs.join(members.drop("list_keys").alias("a"), F.col("left") == F.col("a.doc_key"))
+        .join(members.drop("list_keys").alias("b"), F.col("right") == F.col("b.doc_key"))
         .where(_may_be_alike(similarity))
         .select("left", "right")
     )
@@ -198,11 +192,12 @@ def near_duplicate_groups(
     )
     split = placed.groupBy("list_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_lists = stored(placed.join(split.select("list_key"), "list_key", "left_semi").join(members, "doc_key"), "open-lists")
+    # of all lists that two documents share, the one with the smallest key compares them
+    first_shared = F.array_min(F.array_intersect("a.list_keys", "b.list_keys")) == F.col("a.list_key")
     rest = (
         open_lists.alias("a")
-        .join(open_lists.alias("b"), (F.col("a.list_key") == F.col("b.list_key")) & (F.col("a.component") < F.col("b.component")) & _may_be_alike(similarity))
+        .join(open_lists.alias("b"), (F.col("a.list_key") == F.col("b.list_key")) & (F.col("a.component") < F.col("b.component")) & first_shared & _may_be_alike(similarity))
         .select(F.col("a.doc_key").alias("left"), F.col("b.doc_key").alias("right"))
-        .distinct()
     )
     more = stored(_confirmed(stored(rest, "cross-pairs"), docs, shingle_words, similarity), "cross-links")
     labels = connected(links.unionByName(more), "left", "right")
