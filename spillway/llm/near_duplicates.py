@@ -127,7 +127,7 @@ def _may_be_alike(similarity: float) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs (left, right) whose full shingle sets reach the similarity."""
-    needed = pairs.select(F.explode(F.array("left", "right")).alias("doc_key")).distinct()
+    needed = pairs.select(F.col("left").alias("doc_key")).distinct().unionByName(pairs.select(F.col("right").alias("doc_key")).distinct()).distinct()
     texts = docs.join(needed, "doc_key", "left_semi").dropDuplicates(["doc_key"])
     sets = stored(_full_sets(texts.select("doc_key", "text"), width), "shingle-sets")
     common = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
