@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.timecols import archive_stamp, iso_second, minutes_between
-from spillway.session import ts_lit
+from spillway.session import as_utc, ts_lit
 
 
 def _run_outcomes(runs: DataFrame) -> DataFrame:
@@ -69,6 +69,8 @@ def run_success_rate(runs: DataFrame) -> DataFrame:
 
 
 def stale_companies(runs: DataFrame, companies: DataFrame, as_of=None, threshold_min: float = 60) -> DataFrame:
+    # runs after the reference time must not count, also at its default
+    as_of = as_utc(as_of)
     f = company_freshness(runs, companies, as_of)
     lag = minutes_between(F.col("marker_ts"), ts_lit(as_of))
     return f.select(

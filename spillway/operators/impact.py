@@ -53,10 +53,10 @@ def downstream_trace(trace: DataFrame) -> DataFrame:
 
 
 def upstream_measures(trace: DataFrame) -> DataFrame:
-    """n_upstream and sorted source names per scope and impacted cell."""
+    """n_upstream and sorted source names per scope and impacted cell; a monitor without any name counts as an empty one."""
     return trace.groupBy(*IMPACT_KEY).agg(
         F.count(F.lit(1)).alias("n_upstream"),
-        F.array_sort(F.collect_list("label")).alias("sources"),
+        F.array_sort(F.collect_list(F.coalesce("label", F.lit("")))).alias("sources"),
     )
 
 
@@ -65,7 +65,7 @@ def upstream_count(trace: DataFrame) -> DataFrame:
 
 
 def upstream_sources(trace: DataFrame) -> DataFrame:
-    return trace.groupBy(*IMPACT_KEY).agg(F.array_sort(F.collect_list("label")).alias("sources"))
+    return trace.groupBy(*IMPACT_KEY).agg(F.array_sort(F.collect_list(F.coalesce("label", F.lit("")))).alias("sources"))
 
 
 def with_area(counts: DataFrame, network: DrainageNetwork) -> DataFrame:

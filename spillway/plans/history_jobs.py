@@ -13,11 +13,11 @@ from spillway.functions.timecols import utc_date
 from spillway.plans.inputs import Inputs
 from spillway.plans.publish import publish_root
 from spillway.sources.alerts import CLEAN_ALERT_COLUMNS
-from spillway.sources.status import CLEAN_STATUS_COLUMNS, latest_status, status_quarantine
+from spillway.sources.status import CLEAN_STATUS_COLUMNS, status_quarantine
 
 
 def _periods(inp: Inputs, as_of) -> DataFrame:
-    return h.state_periods(inp.alerts_clean, as_of)
+    return h.state_periods(inp.alert_rows, as_of)
 
 
 def _discharges(inp: Inputs, as_of) -> DataFrame:
@@ -136,7 +136,7 @@ def rolling_30d_spill_count(spark: SparkSession, root: str, as_of=None) -> DataF
 def receiving_water_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per receiving watercourse: monitors, discharges and hours."""
     inp = Inputs(spark, root)
-    return hs.receiving_water_summary(latest_status(inp.status_clean, as_of), _discharges(inp, as_of))
+    return hs.receiving_water_summary(inp.latest(as_of), _discharges(inp, as_of))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -146,7 +146,7 @@ def approx_duration_quantiles(spark: SparkSession, root: str, as_of=None) -> Dat
 
 def approx_daily_spilling_monitors(spark: SparkSession, root: str) -> DataFrame:
     """Monitors raising a start alert per company and UTC day."""
-    return hs.daily_spilling_monitors(Inputs(spark, root).alerts_clean)
+    return hs.daily_spilling_monitors(Inputs(spark, root).alert_rows)
 
 
 def alert_quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -166,13 +166,13 @@ def status_alert_agreement(spark: SparkSession, root: str, as_of=None) -> DataFr
     """Latest feed state against the state the alert log implies at that time."""
     inp = Inputs(spark, root)
     return ar.status_alert_agreement(
-        latest_status(inp.status_clean, as_of), h.replayed_alerts(inp.alerts_clean, as_of)
+        inp.latest(as_of), h.replayed_alerts(inp.alert_rows, as_of)
     )
 
 
 def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per monitor: its newest clean poll (the upserted current-state table)."""
-    return mon.current_state(Inputs(spark, root).status_clean)
+    return mon.current_state(Inputs(spark, root).status_rows)
 
 
 def monitor_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -183,12 +183,12 @@ def monitor_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def status_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change log of monitor states between successive polls."""
-    return mon.status_state_changes(Inputs(spark, root).status_clean)
+    return mon.status_state_changes(Inputs(spark, root).status_rows)
 
 
 def site_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity ranges of each monitor's name, permit, position and receiving water."""
-    return mon.site_attribute_history(Inputs(spark, root).status_clean)
+    return mon.site_attribute_history(Inputs(spark, root).status_rows)
 
 
 def feed_poll_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -18,11 +18,10 @@ from spillway.operators.network import CELL_KEY, jump_to_roots
 from spillway.plans.inputs import Inputs
 from spillway.plans.publish import publish_root
 from spillway.session import as_utc, materialize
-from spillway.sources.status import latest_status as _latest
 
 
 def _latest_for(inp: Inputs, as_of) -> DataFrame:
-    return _latest(inp.status_clean, as_of)
+    return inp.latest(as_of)
 
 
 def latest_status(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from spillway.operators.network import DrainageNetwork, max_rounds_for
 from spillway.session import materialize, prepare
 from spillway.sources.alerts import split_alerts
 from spillway.sources.grid import drainage_network_build
-from spillway.sources.status import status_feed_ingest
+from spillway.sources.status import latest_status, status_feed_ingest
 from spillway.sources.tables import read_table, table_path
 
 # The network depends only on the rasters, so one build serves every job of
@@ -19,15 +18,14 @@ from spillway.sources.tables import read_table, table_path
 _NETWORKS: dict[tuple, DrainageNetwork] = {}
 
 
-def _signature(root: str) -> tuple:
+def _signature(spark: SparkSession, root: str) -> tuple:
+    """Sizes and change times of the rasters' files, on whatever storage Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     out = []
     for name in ("grid_tiles", "flow_grid"):
-        p = table_path(root, name)
-        try:
-            st = os.stat(p)
-            out.append((st.st_mtime_ns, st.st_size))
-        except OSError:
-            out.append(None)
+        path = hadoop.Path(table_path(root, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        out.append(tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)))
     return tuple(out)
 
 
@@ -65,23 +63,37 @@ class Inputs:
         return max_rounds_for(self.tiles)
 
     def network(self, strict: bool = True) -> DrainageNetwork:
-        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.root), _signature(self.root), strict)
+        key = (self.spark.sparkContext.applicationId, self.root, _signature(self.spark, self.root), strict)
         net = _NETWORKS.get(key)
         if net is None:
             net = DrainageNetwork.build(self.cells, self.tiles, strict=strict)
             _NETWORKS[key] = net
         return net
 
+    @cached_property
+    def status_rows(self) -> DataFrame:
+        """The clean status table as a plan: a job that reads it once filters and prunes at the scan."""
+        return status_feed_ingest(self.table("edm_status"), self.companies)
+
+    def latest(self, as_of=None) -> DataFrame:
+        """Each monitor's latest clean status at a time, stored once per job: one row per monitor."""
+        return self.memo(("latest", str(as_of)), lambda: materialize(latest_status(self.status_rows, as_of)))
+
     @cached_property
     def status_clean(self) -> DataFrame:
         """The clean status table, resolved once and shared by every consumer of the job."""
-        return materialize(status_feed_ingest(self.table("edm_status"), self.companies))
+        return materialize(self.status_rows)
 
     @cached_property
     def alert_split(self) -> tuple[DataFrame, DataFrame]:
         """(clean, rejected) alerts from one de-duplication of the log."""
         return split_alerts(self.table("edm_alerts"), materialize)
 
+    @property
+    def alert_rows(self) -> DataFrame:
+        """Clean alerts as a plan, for jobs that read them once."""
+        return split_alerts(self.table("edm_alerts"), lambda df: df)[0]
+
     @property
     def alerts_clean(self) -> DataFrame:
         return self.alert_split[0]

@@ -9,21 +9,20 @@ from spillway.operators import history as h
 from spillway.operators import history_stats as hs
 from spillway.operators.catchments import path_to_outlet
 from spillway.plans.inputs import Inputs
-from spillway.sources.status import latest_status
 
 
 def catchment_spill_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per outlet catchment: size, placed monitors, current and recent spills."""
     inp = Inputs(spark, root)
     paths = path_to_outlet(inp.cells, inp.max_rounds)
-    return cm.catchment_spill_summary(latest_status(inp.status_clean, as_of), inp.tiles, inp.cells, paths)
+    return cm.catchment_spill_summary(inp.latest(as_of), inp.tiles, inp.cells, paths)
 
 
 def downstream_length_km(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Length of river from each recently spilling monitor to its outlet."""
     inp = Inputs(spark, root)
     paths = path_to_outlet(inp.cells, inp.max_rounds)
-    return cm.downstream_length_km(latest_status(inp.status_clean, as_of), inp.tiles, paths)
+    return cm.downstream_length_km(inp.latest(as_of), inp.tiles, paths)
 
 
 def network_integrity_check(spark: SparkSession, root: str) -> DataFrame:
@@ -36,14 +35,14 @@ def network_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 def monitor_density(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per cell: monitors of any state upstream, and per square kilometre."""
     inp = Inputs(spark, root)
-    return cm.monitor_density(latest_status(inp.status_clean, as_of), inp.tiles, inp.network())
+    return cm.monitor_density(inp.latest(as_of), inp.tiles, inp.network())
 
 
 def cell_exposure_minutes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per cell: historical discharge minutes of all monitors upstream."""
     inp = Inputs(spark, root)
-    totals = hs.monitor_discharge_summary(h.discharge_events(h.state_periods(inp.alerts_clean, as_of)))
-    return cm.cell_exposure_minutes(latest_status(inp.status_clean, as_of), inp.tiles, totals, inp.network())
+    totals = hs.monitor_discharge_summary(h.discharge_events(h.state_periods(inp.alert_rows, as_of)))
+    return cm.cell_exposure_minutes(inp.latest(as_of), inp.tiles, totals, inp.network())
 
 
 def impact_change_between_snapshots(spark: SparkSession, root: str, as_of=None) -> DataFrame:
