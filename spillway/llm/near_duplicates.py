@@ -29,6 +29,9 @@ RUN_DEPTH = 40
 DEVIATIONS = 6.0
 # Sets of up to this many shingles are listed by single values.
 SMALL = 75
+# Documents in one part of a long list; two parts are compared at a time, by so many sketch values at once.
+BLOCK_DOCUMENTS = 256
+BLOCK_COLUMNS = 8192
 
 _U = np.uint64
 
@@ -125,6 +128,106 @@ def _may_be_alike(similarity: float) -> Column:
     return (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * (similarity - 1e-9)) & (share >= similarity - DEVIATIONS * deviation - 1.5 / k)
 
 
+def _alike_in_block(rows: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of a block's documents that lie in different components and may be alike.
+
+    As in `_may_be_alike`, but the union is counted up to the smaller of the
+    two sketches' largest values, below which both are complete.
+    """
+    size, part, component = (rows.column(c).to_numpy() for c in ("size", "part", "component"))
+    sketch = rows.column("sketch")
+    lengths, values = np.diff(sketch.offsets.to_numpy()), sketch.flatten().to_numpy()
+    n, ends = len(size), np.cumsum(lengths)
+    owner = np.repeat(np.arange(n), lengths)
+    _, column, seen = np.unique(values, return_inverse=True, return_counts=True)
+    numbers = np.cumsum(seen > 1) - 1
+    often = seen[column] > 1
+    owners, columns = owner[often], numbers[column[often]]
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(numbers[-1]) + 1, BLOCK_COLUMNS):
+        here = (columns >= first) & (columns < first + BLOCK_COLUMNS)
+        marks = np.zeros((n, min(BLOCK_COLUMNS, int(numbers[-1]) + 1 - first)), np.float32)
+        marks[owners[here], columns[here] - first] = 1
+        common += marks @ marks.T
+    limit = np.where(size > SKETCH, values[ends - 1], np.iinfo(np.int32).max)
+    # below[i, j]: values of i up to the limit of j
+    below = np.stack([np.searchsorted(values[e - k : e], limit, "right") for e, k in zip(ends, lengths)])
+    smaller = limit[:, None] <= limit[None, :]
+    k = np.where(smaller, below.diagonal()[:, None] + below.T, below + below.diagonal()[None, :]) - common
+    u = (size[:, None] + size[None, :]) / (1 + similarity)
+    deviation = np.sqrt(similarity * (1 - similarity) / k * np.maximum(1 - k / u, 0))
+    alike = common / k >= similarity - DEVIATIONS * deviation - 1.5 / k
+    alike &= np.minimum(size[:, None], size[None, :]) >= np.maximum(size[:, None], size[None, :]) * (similarity - 1e-9)
+    alike &= component[:, None] != component[None, :]
+    if part.min() != part.max():
+        alike &= part[:, None] != part[None, :]
+    return np.nonzero(np.triu(alike, 1))
+
+
+def _open_pairs(shared: DataFrame, labels: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (left, right) that may be alike, share a list and are not connected yet.
+
+    The first member of each list has met all others before, so it stays out.
+    Lists with the same other members are compared once. A long list is cut
+    into parts, and every two parts meet in a block of their own: no task holds
+    a whole list, and only pairs that pass the estimate become rows.
+    """
+    placed = stored(
+        shared.where("hub <> doc_key").join(labels.withColumnRenamed("node", "doc_key"), "doc_key", "left")
+        .select("list_key", "doc_key", F.coalesce("component", "doc_key").alias("component")),
+        "placed-lists",
+    )
+    same_members = ["n", "least_key", "greatest_key", "mixed_keys"]
+    lists = (
+        placed.groupBy("list_key")
+        .agg(
+            F.count("*").alias("n"), F.min("doc_key").alias("least_key"), F.max("doc_key").alias("greatest_key"), F.bit_xor(F.xxhash64("doc_key")).alias("mixed_keys"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        .where("low <> high").groupBy(*same_members).agg(F.min("list_key").alias("list_key"))
+        .select("list_key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
+    )
+    blocks = (
+        placed.join(lists, "list_key")
+        .withColumn("part", F.pmod(F.xxhash64("doc_key", "list_key"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(F.xxhash64("list_key", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "part", "doc_key", "component")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
+            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            block, keys = rows.column("block").to_numpy(), rows.column("doc_key").to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                if last - first > 1:
+                    a, b = _alike_in_block(rows.slice(first, last - first), similarity)
+                    left.append(keys[first + a])
+                    right.append(keys[first + b])
+            a, b = np.concatenate(left), np.concatenate(right)
+            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["left", "right"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            block = batch.column("block").to_numpy()
+            if held and held[0].column("block")[0].as_py() != block[0]:
+                yield pairs(pa.concat_batches(held))
+                held = []
+            # the last block may go on in the next batch
+            whole = int(np.flatnonzero(block != block[-1])[-1]) + 1 if block[0] != block[-1] else 0
+            if whole:
+                yield pairs(pa.concat_batches([*held, batch.slice(0, whole)]))
+                held = []
+            held.append(batch.slice(whole))
+        if held:
+            yield pairs(pa.concat_batches(held))
+
+    return blocks.join(members, "doc_key").repartition("block").sortWithinPartitions("block").mapInArrow(compare, "left long, right long").distinct()
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs (left, right) whose full shingle sets reach the similarity."""
     needed = pairs.select(F.col("left").alias("doc_key")).distinct().unionByName(pairs.select(F.col("right").alias("doc_key")).distinct()).distinct()
@@ -176,30 +279,19 @@ def near_duplicate_groups(
     hubs = entries.groupBy("list_key").agg(F.count("*").alias("n"), F.min("doc_key").alias("hub")).where("n > 1").drop("n")
     shared = stored(entries.join(hubs, "list_key"), "shared-lists")
 
-    members = classes.select("doc_key", "size", "sketch", "list_keys")
+    members = classes.select("doc_key", "size", "sketch")
     hub_pairs = shared.where("hub <> doc_key").select(F.col("hub").alias("left"), F.col("doc_key").alias("right")).distinct()
     hub_pairs = (
-        hub_pairs.join(members.drop("list_keys").alias("a"), F.col("left") == F.col("a.doc_key"))
-        .join(members.drop("list_keys").alias("b"), F.col("right") == F.col("b.doc_key"))
+        hub_pairs.join(members.alias("a"), F.col("left") == F.col("a.doc_key"))
+        .join(members.alias("b"), F.col("right") == F.col("b.doc_key"))
         .where(_may_be_alike(similarity))
         .select("left", "right")
     )
     links = stored(_confirmed(stored(hub_pairs, "hub-pairs"), docs, shingle_words, similarity), "hub-links")
     labels = connected(links, "left", "right")
 
-    placed = shared.join(labels.withColumnRenamed("node", "doc_key"), "doc_key", "left").select(
-        "list_key", "doc_key", F.coalesce("component", "doc_key").alias("component")
-    )
-    split = placed.groupBy("list_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_lists = stored(placed.join(split.select("list_key"), "list_key", "left_semi").join(members, "doc_key"), "open-lists")
-    # of all lists that two documents share, the one with the smallest key compares them
-    first_shared = F.array_min(F.array_intersect("a.list_keys", "b.list_keys")) == F.col("a.list_key")
-    rest = (
-        open_lists.alias("a")
-        .join(open_lists.alias("b"), (F.col("a.list_key") == F.col("b.list_key")) & (F.col("a.component") < F.col("b.component")) & first_shared & _may_be_alike(similarity))
-        .select(F.col("a.doc_key").alias("left"), F.col("b.doc_key").alias("right"))
-    )
-    more = stored(_confirmed(stored(rest, "cross-pairs"), docs, shingle_words, similarity), "cross-links")
+    rest = _open_pairs(shared, labels, members, similarity)
+    more = stored(_confirmed(stored(rest, "open-pairs"), docs, shingle_words, similarity), "open-links")
     labels = connected(links.unionByName(more), "left", "right")
 
     grouped = classes.join(labels.withColumnRenamed("node", "doc_key"), "doc_key", "left").select(
