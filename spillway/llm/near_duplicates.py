@@ -9,7 +9,7 @@ the unlike ones, and the exact Jaccard similarity of the full sets decides.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ RUN_DEPTH = 40
 DEVIATIONS = 6.0
 # Sets of up to this many shingles are listed by single values.
 SMALL = 75
-# Documents in one part of a long list; two parts are compared at a time, by so many sketch values at once.
-BLOCK_DOCUMENTS = 256
-BLOCK_COLUMNS = 8192
+# Documents in one part of a large group, and set values in it. Two parts are compared at a time,
+# by so many distinct values at once, which takes about 150 MB.
+BLOCK_DOCUMENTS = 1024
+BLOCK_VALUES = 1_000_000
+BLOCK_COLUMNS = 4096
 
 _U = np.uint64
 
@@ -128,104 +130,143 @@ def _may_be_alike(similarity: float) -> Column:
     return (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * (similarity - 1e-9)) & (share >= similarity - DEVIATIONS * deviation - 1.5 / k)
 
 
-def _alike_in_block(rows: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of a block's documents that lie in different components and may be alike.
-
-    As in `_may_be_alike`, but the union is counted up to the smaller of the
-    two sketches' largest values, below which both are complete.
-    """
-    size, part, component = (rows.column(c).to_numpy() for c in ("size", "part", "component"))
-    sketch = rows.column("sketch")
-    lengths, values = np.diff(sketch.offsets.to_numpy()), sketch.flatten().to_numpy()
-    n, ends = len(size), np.cumsum(lengths)
-    owner = np.repeat(np.arange(n), lengths)
+def _common_values(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many values every two sets have in common; the sets lie one after another in `values`."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
     _, column, seen = np.unique(values, return_inverse=True, return_counts=True)
-    numbers = np.cumsum(seen > 1) - 1
-    often = seen[column] > 1
-    owners, columns = owner[often], numbers[column[often]]
-    common = np.zeros((n, n), np.float32)
-    for first in range(0, int(numbers[-1]) + 1, BLOCK_COLUMNS):
-        here = (columns >= first) & (columns < first + BLOCK_COLUMNS)
-        marks = np.zeros((n, min(BLOCK_COLUMNS, int(numbers[-1]) + 1 - first)), np.float32)
-        marks[owners[here], columns[here] - first] = 1
-        common += marks @ marks.T
+    often = seen > 1
+    owner, column = owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(lengths), len(lengths)), np.float32)
+    for first in range(0, int(often.sum()), BLOCK_COLUMNS):
+        low, high = np.searchsorted(column, [first, first + BLOCK_COLUMNS])
+        rows, places = np.unique(owner[low:high], return_inverse=True)
+        marks = np.zeros((len(rows), int(column[high - 1]) - first + 1), np.float32)
+        marks[places, column[low:high] - first] = 1
+        common[np.ix_(rows, rows)] += marks @ marks.T
+    return common
+
+
+def _may_be_alike_in_block(size: np.ndarray, values: np.ndarray, lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """As `_may_be_alike` for every two sketches, but the union is counted up to
+    the smaller of their largest values, below which both are complete."""
+    common, ends = _common_values(values, lengths), np.cumsum(lengths)
     limit = np.where(size > SKETCH, values[ends - 1], np.iinfo(np.int32).max)
     # below[i, j]: values of i up to the limit of j
     below = np.stack([np.searchsorted(values[e - k : e], limit, "right") for e, k in zip(ends, lengths)])
-    smaller = limit[:, None] <= limit[None, :]
-    k = np.where(smaller, below.diagonal()[:, None] + below.T, below + below.diagonal()[None, :]) - common
-    u = (size[:, None] + size[None, :]) / (1 + similarity)
+    own = below.diagonal()
+    k = np.where(limit[:, None] <= limit, own[:, None] + below.T, below + own) - common
+    u = (size[:, None] + size) / (1 + similarity)
     deviation = np.sqrt(similarity * (1 - similarity) / k * np.maximum(1 - k / u, 0))
-    alike = common / k >= similarity - DEVIATIONS * deviation - 1.5 / k
-    alike &= np.minimum(size[:, None], size[None, :]) >= np.maximum(size[:, None], size[None, :]) * (similarity - 1e-9)
-    alike &= component[:, None] != component[None, :]
-    if part.min() != part.max():
-        alike &= part[:, None] != part[None, :]
-    return np.nonzero(np.triu(alike, 1))
-
-
-def _open_pairs(shared: DataFrame, labels: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (left, right) that may be alike, share a list and are not connected yet.
-
-    The first member of each list has met all others before, so it stays out.
-    Lists with the same other members are compared once. A long list is cut
-    into parts, and every two parts meet in a block of their own: no task holds
-    a whole list, and only pairs that pass the estimate become rows.
+    return (common / k >= similarity - DEVIATIONS * deviation - 1.5 / k) & (np.minimum(size[:, None], size) >= np.maximum(size[:, None], size) * (similarity - 1e-9))
+
+
+def _alike_in_block(size: np.ndarray, values: np.ndarray, lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """Which two full sets have at least the similarity."""
+    common = _common_values(values, lengths).astype(np.int64)
+    return common * 10_000 >= (size[:, None] + size - common) * round(similarity * 10_000)
+
+
+def _forest(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Just enough of the links to connect what they connect."""
+    left, right, seen = [], [], np.zeros(len(linked), bool)
+    for root in np.flatnonzero(linked.any(1)):
+        ahead = [] if seen[root] else [root]
+        seen[root] = True
+        while ahead:
+            i = ahead.pop()
+            found = np.flatnonzero(linked[i] & ~seen)
+            seen[found] = True
+            left += [i] * len(found)
+            right += found.tolist()
+            ahead += found.tolist()
+    return left, right
+
+
+def _linked_in_blocks(groups: DataFrame, sets: DataFrame, alike: Callable[..., np.ndarray], similarity: float) -> DataFrame:
+    """Links (left, right) that connect all alike members of each group not connected before.
+
+    `groups` has group, doc_key, component and parts; `sets` has doc_key, size
+    and the sorted `members` to compare. A large group is cut into parts, and
+    every two parts meet in a block of their own, so no task holds a whole
+    group. A block gives fewer links than it has documents.
     """
-    placed = stored(
-        shared.where("hub <> doc_key").join(labels.withColumnRenamed("node", "doc_key"), "doc_key", "left")
-        .select("list_key", "doc_key", F.coalesce("component", "doc_key").alias("component")),
-        "placed-lists",
-    )
-    same_members = ["n", "least_key", "greatest_key", "mixed_keys"]
-    lists = (
-        placed.groupBy("list_key")
-        .agg(
-            F.count("*").alias("n"), F.min("doc_key").alias("least_key"), F.max("doc_key").alias("greatest_key"), F.bit_xor(F.xxhash64("doc_key")).alias("mixed_keys"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        )
-        .where("low <> high").groupBy(*same_members).agg(F.min("list_key").alias("list_key"))
-        .select("list_key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
-    )
     blocks = (
-        placed.join(lists, "list_key")
-        .withColumn("part", F.pmod(F.xxhash64("doc_key", "list_key"), "parts").cast("int"))
+        groups.withColumn("part", F.pmod(F.xxhash64("doc_key", "group"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.xxhash64("list_key", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "part", "doc_key", "component")
+        .select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "doc_key", "component")
     )
 
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        block, keys, size, component = (rows.column(c).to_numpy() for c in ("block", "doc_key", "size", "component"))
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            one = component[first:last]
+            if (one != one[0]).any():
+                members = rows.column("members").slice(first, last - first)
+                found = alike(size[first:last], members.flatten().to_numpy(), members.value_lengths().to_numpy(), similarity)
+                a, b = _forest(found & (one[:, None] != one))
+                left.append(keys[first:last][a])
+                right.append(keys[first:last][b])
+        a, b = np.concatenate(left), np.concatenate(right)
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["left", "right"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
-            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            block, keys = rows.column("block").to_numpy(), rows.column("doc_key").to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
-            for first, last in zip(cuts[:-1], cuts[1:]):
-                if last - first > 1:
-                    a, b = _alike_in_block(rows.slice(first, last - first), similarity)
-                    left.append(keys[first + a])
-                    right.append(keys[first + b])
-            a, b = np.concatenate(left), np.concatenate(right)
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["left", "right"])
-
         for batch in batches:
             if not batch.num_rows:
                 continue
             block = batch.column("block").to_numpy()
             if held and held[0].column("block")[0].as_py() != block[0]:
-                yield pairs(pa.concat_batches(held))
+                yield links(pa.concat_batches(held))
                 held = []
             # the last block may go on in the next batch
             whole = int(np.flatnonzero(block != block[-1])[-1]) + 1 if block[0] != block[-1] else 0
             if whole:
-                yield pairs(pa.concat_batches([*held, batch.slice(0, whole)]))
+                yield links(pa.concat_batches([*held, batch.slice(0, whole)]))
                 held = []
             held.append(batch.slice(whole))
         if held:
-            yield pairs(pa.concat_batches(held))
+            yield links(pa.concat_batches(held))
+
+    return blocks.join(sets, "doc_key").repartition("block").sortWithinPartitions("block").mapInArrow(compare, "left long, right long").distinct()
+
+
+def _open_links(shared: DataFrame, labels: DataFrame, members: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links between alike documents that share a list and are not connected yet.
 
-    return blocks.join(members, "doc_key").repartition("block").sortWithinPartitions("block").mapInArrow(compare, "left long, right long").distinct()
+    The first member of each list has met all others before, so it stays out,
+    and lists with the same other members are compared once. What the sketches
+    connect forms clusters, within which the full sets are compared.
+    """
+    labels = labels.withColumnRenamed("node", "doc_key")
+    placed = stored(
+        shared.where("hub <> doc_key").join(labels, "doc_key", "left").select("list_key", "doc_key", F.coalesce("component", "doc_key").alias("component")),
+        "placed-lists",
+    )
+    lists = (
+        placed.groupBy("list_key")
+        .agg(
+            F.count("*").alias("n"), F.min("doc_key").alias("first"), F.max("doc_key").alias("last"), F.bit_xor(F.xxhash64("doc_key")).alias("mixed"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        .where("low <> high").groupBy("n", "first", "last", "mixed").agg(F.min("list_key").alias("list_key"))
+        .select("list_key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
+    )
+    groups = placed.join(lists, "list_key").withColumnRenamed("list_key", "group")
+    maybe = stored(_linked_in_blocks(groups, members.withColumnRenamed("sketch", "members"), _may_be_alike_in_block, similarity), "maybe-linked")
+
+    clusters = connected(maybe, "left", "right").select(F.col("node").alias("doc_key"), F.col("component").alias("group"))
+    texts = docs.join(clusters.select("doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    sets = stored(_full_sets(texts.select("doc_key", "text"), width), "cluster-sets").select("doc_key", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("members"))
+    parts = (
+        clusters.join(sets.select("doc_key", "size"), "doc_key").groupBy("group")
+        .agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_VALUES)).cast("int").alias("parts"))
+    )
+    groups = clusters.join(parts, "group").join(labels, "doc_key", "left").select("group", "doc_key", F.coalesce("component", "doc_key").alias("component"), "parts")
+    return _linked_in_blocks(groups, sets, _alike_in_block, similarity)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -262,7 +303,7 @@ def near_duplicate_groups(
     doc_key is a 64-bit hash of id and text, by which callers can join back.
 
     Links that join members of one component already are not looked for: each
-    list first links its members to one of them, and only pairs still in
+    list first links its members to one of them, and only members still in
     different components are compared afterwards.
     """
     docs = documents.select(documents[id_col].alias("doc_id"), whole_text(documents, text_col).alias("text"))
@@ -290,8 +331,7 @@ def near_duplicate_groups(
     links = stored(_confirmed(stored(hub_pairs, "hub-pairs"), docs, shingle_words, similarity), "hub-links")
     labels = connected(links, "left", "right")
 
-    rest = _open_pairs(shared, labels, members, similarity)
-    more = stored(_confirmed(stored(rest, "open-pairs"), docs, shingle_words, similarity), "open-links")
+    more = stored(_open_links(shared, labels, members, docs, shingle_words, similarity), "open-links")
     labels = connected(links.unionByName(more), "left", "right")
 
     grouped = classes.join(labels.withColumnRenamed("node", "doc_key"), "doc_key", "left").select(
