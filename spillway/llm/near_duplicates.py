@@ -9,6 +9,7 @@ the unlike ones, and the exact Jaccard similarity of the full sets decides.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -169,18 +170,22 @@ def _alike_in_block(size: np.ndarray, values: np.ndarray, lengths: np.ndarray, s
 
 
 def _forest(linked: np.ndarray) -> tuple[list[int], list[int]]:
-    """Just enough of the links to connect what they connect."""
+    """Just enough of the links to connect what they connect.
+
+    The search goes from first to last, so that blocks with the same documents
+    in the same order give mostly the same links.
+    """
     left, right, seen = [], [], np.zeros(len(linked), bool)
     for root in np.flatnonzero(linked.any(1)):
-        ahead = [] if seen[root] else [root]
+        ahead = deque([] if seen[root] else [root])
         seen[root] = True
         while ahead:
-            i = ahead.pop()
+            i = ahead.popleft()
             found = np.flatnonzero(linked[i] & ~seen)
             seen[found] = True
             left += [i] * len(found)
             right += found.tolist()
-            ahead += found.tolist()
+            ahead.extend(found.tolist())
     return left, right
 
 
@@ -231,7 +236,7 @@ def _linked_in_blocks(groups: DataFrame, sets: DataFrame, alike: Callable[..., n
         if held:
             yield links(pa.concat_batches(held))
 
-    return blocks.join(sets, "doc_key").repartition("block").sortWithinPartitions("block").mapInArrow(compare, "left long, right long").distinct()
+    return blocks.join(sets, "doc_key").repartition("block").sortWithinPartitions("block", "doc_key").mapInArrow(compare, "left long, right long").distinct()
 
 
 def _open_links(shared: DataFrame, labels: DataFrame, members: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:

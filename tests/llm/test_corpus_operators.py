@@ -65,6 +65,30 @@ def test_near_duplicates_equal_brute_force(docs, nothing, rows):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("part", [8, 1024])
+def test_large_near_copy_group_in_parts(spark, monkeypatch, part):
+    """Copies of one text with up to five changed words: some link only through others, some with none."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", part)
+    rng = random.Random(8)
+    base, texts = [f"{w}{i}" for i, w in enumerate(prose(rng, 120).split())], []
+    for i in range(60):
+        words = list(base)
+        for k in rng.sample(range(120), rng.randint(1, 5)):
+            words[k] = f"new{i}"
+        texts.append(words)
+    sets = [{tuple(w[k : k + 4]) for k in range(117)} for w in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 60
+    docs = share_code(spark).createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 0.8, 4).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_pieces_equal_the_library_and_decode(spark, docs, nothing, rows):
     import sentencepiece
 
