@@ -35,6 +35,8 @@ SMALL = 75
 BLOCK_DOCUMENTS = 1024
 BLOCK_VALUES = 1_000_000
 BLOCK_COLUMNS = 4096
+# Bits of the map that says which documents' texts are needed: 4 MB, whatever the number of documents.
+KEY_BITS = 1 << 25
 
 _U = np.uint64
 
@@ -114,6 +116,27 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_key long, shingles array<long>")
 
 
+def _texts_of(keys: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_key and text of the documents with the given distinct keys, each once.
+
+    Few documents are asked for, so a bit map of the keys is sent to the scan
+    and drops most others before any text is shuffled; the join decides. With
+    more keys than the map has room for, it only lets more texts through.
+    """
+    place = F.pmod("doc_key", F.lit(KEY_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marked = keys.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        docs.select("doc_key", "text", bucket.alias("bucket"))
+        .join(F.broadcast(marked), "bucket")
+        .where(F.getbit(byte, (position % 8).cast("int")) == 1)
+        .select("doc_key", "text")
+        .join(keys, "doc_key")
+        .dropDuplicates(["doc_key"])
+    )
+
+
 def _may_be_alike(similarity: float) -> Column:
     """Sizes allow the similarity, and the union sketch of a and b does not speak against it.
 
@@ -264,8 +287,7 @@ def _open_links(shared: DataFrame, labels: DataFrame, members: DataFrame, docs:
     maybe = stored(_linked_in_blocks(groups, members.withColumnRenamed("sketch", "members"), _may_be_alike_in_block, similarity), "maybe-linked")
 
     clusters = connected(maybe, "left", "right").select(F.col("node").alias("doc_key"), F.col("component").alias("group"))
-    texts = docs.join(clusters.select("doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    sets = stored(_full_sets(texts.select("doc_key", "text"), width), "cluster-sets").select("doc_key", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("members"))
+    sets = stored(_full_sets(_texts_of(clusters.select("doc_key"), docs), width), "cluster-sets").select("doc_key", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("members"))
     parts = (
         clusters.join(sets.select("doc_key", "size"), "doc_key").groupBy("group")
         .agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_VALUES)).cast("int").alias("parts"))
@@ -277,8 +299,7 @@ def _open_links(shared: DataFrame, labels: DataFrame, members: DataFrame, docs:
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs (left, right) whose full shingle sets reach the similarity."""
     needed = pairs.select(F.col("left").alias("doc_key")).distinct().unionByName(pairs.select(F.col("right").alias("doc_key")).distinct()).distinct()
-    texts = docs.join(needed, "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    sets = stored(_full_sets(texts.select("doc_key", "text"), width), "shingle-sets")
+    sets = stored(_full_sets(_texts_of(needed, docs), width), "shingle-sets")
     common = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
     union = F.size("a.shingles") + F.size("b.shingles") - common
     return (
