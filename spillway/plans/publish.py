@@ -1,25 +1,41 @@
-"""Publishing documents with Spark's commit protocol.
-
-Documents are rows (company, name, document). They are written with
-``partitionBy(company, name)`` in dynamic partition-overwrite mode, one text
-file per document, so a run replaces exactly the documents of the companies
-it publishes, the whole result is computed before anything is replaced, and
-a failed job replaces nothing. Empty results are documents too (an empty
-collection), so a company whose spills stop never keeps a stale map.
-
-Each document dataset has a manifest beside it (published path, as_of,
-feature count), overwritten the same way; markers are written only after
-the documents they describe are committed.
+"""Publishing documents as single files at fixed paths, one folder at a time.
+
+Documents are rows (folder, name, document). Spark writes them all to a
+staging folder first; then each folder's files get their published names and
+the folder takes the place of its predecessor with one rename. Readers find a
+folder's old set or its new one, never a mixture, and nothing of an older run
+stays in it. A folder that fails keeps its old set and holds up no other.
+
+Predecessors are moved to ``_superseded/<run>/`` under the same root, not
+deleted; how long they are kept is up to the operator of the store.
+
+A manifest beside the documents records path, as_of and feature count.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.session import scratch_path
 
 PUBLISH_ROOT_CONF = "spillway.publish.root"
+MARKER_SUFFIX = "timestamp.txt"
+
+log = logging.getLogger(__name__)
+
+
+class PublishError(RuntimeError):
+    """Some folders kept their old documents; ``failed`` maps them to the reasons."""
+
+    def __init__(self, failed: dict[str, str]):
+        super().__init__("not published: " + "; ".join(f"{k} ({v})" for k, v in sorted(failed.items())))
+        self.failed = failed
 
 
 def publish_root(spark: SparkSession, out_root: str | None) -> str:
@@ -32,8 +48,83 @@ def publish_root(spark: SparkSession, out_root: str | None) -> str:
     return scratch_path(spark, "published")
 
 
+class _Files:
+    """The few file operations publishing needs, on whatever storage Spark writes to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        return sorted(f.getPath().getName() for f in self._fs.listStatus(self._path(folder)))
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def write(self, path: str, text: str) -> None:
+        out = self._fs.create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def delete(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
+
+def publish_folders(docs: DataFrame, root: str, placed: Callable[[str, str], None] | None = None) -> dict[str, str]:
+    """Replace whole folders under ``root`` by ``docs`` (folder, name, document).
+
+    Returns the folders that failed with the reasons. Freshness markers (names
+    ending in ``timestamp.txt``) come after the documents of their folder.
+    ``placed(folder, name)`` is called after each file is in place within its
+    new set; if it raises, the folder keeps its old set.
+    """
+    spark, run = docs.sparkSession, uuid.uuid4().hex[:12]
+    staging, files = f"{root}/_staging/{run}", _Files(docs.sparkSession, root)
+    (
+        docs.select("folder", "name", "document").repartition("folder", "name")
+        .write.partitionBy("folder", "name").text(f"{staging}/rows")
+    )
+    failed = {}
+    for part in [n for n in files.names(f"{staging}/rows") if n.startswith("folder=")]:
+        folder = unquote(part.removeprefix("folder="))
+        ready, current, old = f"{staging}/sets/{folder}", f"{root}/{folder}", f"{root}/_superseded/{run}/{folder}"
+        try:
+            names = {unquote(n.removeprefix("name=")): n for n in files.names(f"{staging}/rows/{part}")}
+            for name in sorted(names, key=lambda n: (n.endswith(MARKER_SUFFIX), n)):
+                source = f"{staging}/rows/{part}/{names[name]}"
+                (file,) = files.names(source)
+                files.move(f"{source}/{file}", f"{ready}/{name}")
+                if placed:
+                    placed(folder, name)
+            if files.exists(current):
+                files.move(current, old)
+            try:
+                files.move(ready, current)
+            except Exception:
+                if files.exists(old):
+                    files.move(old, current)
+                raise
+        except Exception as error:
+            log.warning("%s keeps its old documents: %s", folder, error)
+            failed[folder] = str(error)
+    files.delete(staging)
+    return failed
+
+
+def write_text(spark: SparkSession, root: str, path: str, text: str) -> None:
+    """Write one short text file, such as a marker, at exactly its path."""
+    _Files(spark, root).write(f"{root}/{path}", text)
+
+
 def write_documents(docs: DataFrame, root: str, dataset: str, partitions: list[str]) -> None:
-    """Replace the given documents; ``docs`` has the partition columns and ``document``."""
+    """Replace single documents of an archive that keeps the others; ``docs`` has the partition columns and ``document``."""
     (
         docs.select(*partitions, "document")
         .repartition(*partitions)
@@ -55,10 +146,10 @@ def write_manifest(manifest: DataFrame, root: str, dataset: str, partitions: lis
 
 
 def read_documents(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Read published documents back: (partition columns..., document)."""
-    return spark.read.option("wholetext", "true").text(f"{root}/{dataset}").withColumnRenamed(
-        "value", "document"
-    )
+    """What is published under root/dataset now: path (relative to root) and document."""
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(f"{root}/{dataset}")
+    path = F.concat(F.lit(f"{dataset}/"), F.substring_index("_metadata.file_path", f"/{dataset}/", -1))
+    return files.select(path.alias("path"), F.regexp_replace("value", r"\n$", "").alias("document"))
 
 
 def read_manifest(spark: SparkSession, root: str, dataset: str) -> DataFrame:

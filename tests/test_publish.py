@@ -1,10 +1,9 @@
-"""Published documents read back, replaced per company, retried, and exported history."""
+"""Published documents opened at their paths: whole sets replaced, failures contained, exported history."""
 
 import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from spillway.plans import publish as pub
 from spillway.plans import publish_jobs as pj
@@ -15,18 +14,64 @@ def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def test_geojson_export_round_trip(spark, small, tmp_root):
+def _text(root, path):
+    with open(os.path.join(root, path)) as file:
+        return file.read().rstrip("\n")
+
+
+def _present(root, folder):
+    return sorted(n for n in os.listdir(os.path.join(root, folder)) if not n.endswith(".crc"))
+
+
+def _sets(spark, version, folders=("maps/a", "maps/b")):
+    rows = [(f, n, f"{version} {f} {n}") for f in folders for n in ("1.json", "2.json", "a_timestamp.txt")]
+    return spark.createDataFrame(rows, "folder string, name string, document string")
+
+
+def test_folders_are_replaced_whole(spark, tmp_root):
+    assert pub.publish_folders(_sets(spark, "old"), tmp_root) == {}
+    with open(f"{tmp_root}/maps/a/stale.json", "w") as file:
+        file.write("left by an older run")
+    assert pub.publish_folders(_sets(spark, "new", ["maps/a"]), tmp_root) == {}
+    assert _present(tmp_root, "maps/a") == ["1.json", "2.json", "a_timestamp.txt"]
+    assert _text(tmp_root, "maps/a/2.json") == "new maps/a 2.json"
+    assert _text(tmp_root, "maps/b/2.json") == "old maps/b 2.json"
+
+
+def test_failing_folder_keeps_its_old_set(spark, tmp_root):
+    pub.publish_folders(_sets(spark, "old"), tmp_root)
+    order = []
+
+    def stop(folder, name):
+        order.append((folder, name))
+        if (folder, name) == ("maps/a", "2.json"):
+            raise RuntimeError("made up for the test")
+
+    assert pub.publish_folders(_sets(spark, "new"), tmp_root, stop) == {"maps/a": "made up for the test"}
+    assert [n for f, n in order if f == "maps/b"] == ["1.json", "2.json", "a_timestamp.txt"]
+    read = {r.path: r.document for r in pub.read_documents(spark, tmp_root, "maps").collect()}
+    assert len(read) == 6
+    assert all(d.startswith("old" if p.startswith("maps/a/") else "new") for p, d in read.items())
+
+
+def test_first_set_that_fails_leaves_nothing(spark, tmp_root):
+    def stop(folder, name):
+        raise RuntimeError("made up for the test")
+
+    assert set(pub.publish_folders(_sets(spark, "new"), tmp_root, stop)) == {"maps/a", "maps/b"}
+    assert not os.path.exists(f"{tmp_root}/maps")
+
+
+def test_geojson_export_writes_each_document_at_its_path(spark, small, tmp_root):
     manifest = pj.geojson_export(spark, small, None, tmp_root).collect()
     active = spark.read.parquet(f"{small}/water_companies.parquet").filter("active").count()
     assert len(manifest) == 4 * active
-    docs = {r.name: r.document for r in pub.read_documents(spark, tmp_root, pj.IMPACT_DATASET).collect()}
     for m in manifest:
-        doc = json.loads(docs[m.path.rsplit("/", 1)[1]])
+        doc = json.loads(_text(tmp_root, m.path))
         assert doc["type"] == "FeatureCollection"
         assert len(doc["features"]) == m.n_features
         if m.product == "reaches":
-            geom = doc["features"][0]["geometry"]
-            assert geom["type"] == "MultiLineString"
+            assert doc["features"][0]["geometry"]["type"] == "MultiLineString"
     empty = [m for m in manifest if m.product == "impact_points" and m.n_features == 0]
     assert empty, "companies without spills still publish an empty collection"
 
@@ -34,27 +79,37 @@ def test_geojson_export_round_trip(spark, small, tmp_root):
 def test_replace_latest_keeps_only_latest_and_is_idempotent(spark, small, tmp_root):
     first = pj.replace_latest(spark, small, tmp_root).collect()
     second = pj.replace_latest(spark, small, tmp_root).collect()
-    def key(r):
-        return (r.path, r.as_of, r.n_features)
-
-    assert sorted(map(key, first)) == sorted(map(key, second))
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert {r.as_of.strftime("%Y-%m-%d %H:%M") for r in first} == {"2024-01-30 00:00"}
 
 
-def test_refresh_writes_markers_last(spark, small, tmp_root):
+def test_failed_company_keeps_its_set_and_holds_back_the_global_marker(spark, small, tmp_root):
+    companies = spark.read.parquet(f"{small}/water_companies.parquet").filter("active").collect()
+    failing = next(c.company for c in companies if c.in_global_marker)
+    rows = pj.refresh_with_failed_company(spark, small, failing, tmp_root).collect()
+    assert len(rows) == 5 * len(companies) + 1
+    for r in rows:
+        first = r.company in (None, failing)
+        assert r.as_of.strftime("%d %H:%M") == ("29 12:00" if first else "30 00:00"), r.path
+        assert (r.content is None) == r.path.endswith(".geojson") == (r.n_features is not None)
+    assert _text(tmp_root, "downstream_impact/global_timestamp.txt") == "2024-01-29T12:00:00"
+
+
+def test_refresh_writes_a_marker_for_every_company(spark, small, tmp_root):
     rows = pj.all_company_impact_refresh(spark, small, None, tmp_root)
-    assert rows.filter(F.col("lon").isNull()).count() == 0
-    marks = pub.read_documents(spark, tmp_root, pj.MARKER_DATASET).collect()
-    assert marks and all(len(m.document.strip()) == 19 for m in marks)
-    glob = pub.read_documents(spark, tmp_root, pj.GLOBAL_DATASET).collect()
-    assert [g.document.strip() for g in glob] == ["2024-01-30T00:00:00"]
+    assert rows.filter("lon is null").count() == 0
+    for c in spark.read.parquet(f"{small}/water_companies.parquet").filter("active").collect():
+        assert len(_text(tmp_root, f"downstream_impact/{c.company}/{c.company}_timestamp.txt")) == 19
+    assert _text(tmp_root, "downstream_impact/global_timestamp.txt") == "2024-01-30T00:00:00"
 
 
 def test_history_export_is_column_oriented(spark, small, tmp_root):
     docs = pj.history_json_export(spark, small, None, tmp_root).collect()
     assert {d.kind for d in docs} == {"discharge", "offline"}
     for d in docs:
+        assert _text(tmp_root, d.path) == d.document
         doc = json.loads(d.document)
         assert len(doc["StartTime"]) == d.n_rows == len(doc["Duration"])
         assert sorted(int(k) for k in doc["StopDateTime"]) == list(range(d.n_rows))
         assert all(doc["StopDateTime"][k] >= doc["StartTime"][k] for k in doc["StartTime"])
+    assert _text(tmp_root, "discharges_to_date/timestamp.txt") == "2024-01-30T00:00:00"
