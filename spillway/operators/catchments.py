@@ -60,6 +60,23 @@ def catchment_spill_summary(
     )
 
 
+def daily_exposure(latest: DataFrame, tiles: DataFrame, outlets: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per outlet and UTC day with discharge: monitors discharging in the catchment and their summed minutes.
+
+    ``daily`` has one row per monitor and day; monitors in no cell are left out.
+    """
+    placed = place_rows(latest.select("company", "monitor_id", "x", "y"), tiles)
+    ends = outlets.filter(~F.col("cyclic")).select(
+        *CELL_KEY, F.col("root_row").alias("outlet_row"), F.col("root_col").alias("outlet_col")
+    )
+    at = placed.join(ends, CELL_KEY).select("company", "monitor_id", "tile_id", "outlet_row", "outlet_col")
+    return (
+        daily.where("minutes > 0").join(at, ["company", "monitor_id"])
+        .groupBy("company", "tile_id", "outlet_row", "outlet_col", "day")
+        .agg(F.count(F.lit(1)).alias("n_monitors"), F.sum("minutes").alias("exposure_min"))
+    )
+
+
 def downstream_length_km(latest: DataFrame, tiles: DataFrame, paths: DataFrame) -> DataFrame:
     """Per recently spilling placed monitor: cells on its path to the outlet and length in km."""
     placed = place_rows(latest.filter(is_recent()).select("company", "monitor_id", "x", "y"), tiles)

@@ -107,3 +107,45 @@ def silent_monitors(raw_status: DataFrame, as_of=None, k: int = 4) -> DataFrame:
         last.company, "monitor_id", "last_seen_ts", (F.col("_rank") - 1).cast("long").alias("missed")
     )
     return j.filter(F.col("missed") >= k)
+
+
+def reporting_gaps(polls: DataFrame, raw_status: DataFrame, as_of=None) -> DataFrame:
+    """Unbroken runs of due polls that a monitor did not answer, and how many of them no monitor answered.
+
+    A status row answers its company's earliest due poll at or after its
+    snapshot. Windows over a company hold its poll times only, whatever the
+    number of monitors; windows over a monitor hold one row per answered poll.
+    """
+    due = polls.where(F.col("due_ts") <= ts_lit(as_of)).select("company", "due_ts").distinct()
+    in_time = Window.partitionBy("company").orderBy("ts")
+    times = due.select("company", F.col("due_ts").alias("ts"), "due_ts").unionByName(
+        raw_status.select("company", F.col("snapshot_ts").alias("ts")).distinct(), allowMissingColumns=True
+    )
+    answers = (
+        times.withColumn("answered", F.min("due_ts").over(in_time.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+        .where("due_ts is null and answered is not null")
+        .select("company", F.col("ts").alias("snapshot_ts"), F.col("answered").alias("due_ts"))
+    )
+    in_order = Window.partitionBy("company").orderBy("due_ts")
+    numbered = (
+        due.join(answers.select("company", "due_ts", F.lit(0).alias("silent")).distinct(), ["company", "due_ts"], "left")
+        .withColumn("number", F.row_number().over(in_order))
+        .withColumn("silent_so_far", F.sum(F.coalesce("silent", F.lit(1))).over(in_order))
+        .drop("silent")
+    )
+    # every monitor ends with a number past the last poll, so that its last gap is closed too
+    past = numbered.groupBy("company").agg((F.max("number") + 1).alias("number"))
+    answered = raw_status.join(answers, ["company", "snapshot_ts"]).join(numbered, ["company", "due_ts"])
+    marks = answered.select("company", "monitor_id", "number").distinct().unionByName(
+        raw_status.select("company", "monitor_id").distinct().join(past, "company")
+    )
+    before = F.lag("number", 1, 0).over(Window.partitionBy("company", "monitor_id").orderBy("number"))
+    gaps = marks.withColumn("first", before + 1).withColumn("last", F.col("number") - 1).where("first <= last").drop("number")
+    starts = numbered.select("company", F.col("number").alias("first"), F.col("due_ts").alias("gap_start_ts"),
+                             F.lag("silent_so_far", 1, 0).over(in_order).alias("_before"))
+    ends = numbered.select("company", F.col("number").alias("last"), F.col("due_ts").alias("gap_end_ts"), "silent_so_far")
+    return gaps.join(starts, ["company", "first"]).join(ends, ["company", "last"]).select(
+        "company", "monitor_id", "gap_start_ts", "gap_end_ts",
+        (F.col("last") - F.col("first") + 1).cast("long").alias("n_missed"),
+        (F.col("silent_so_far") - F.col("_before")).cast("long").alias("n_feed_silent"),
+    )

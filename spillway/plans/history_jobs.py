@@ -67,6 +67,12 @@ def offline_periods(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return h.offline_periods(_periods(Inputs(spark, root), as_of))
 
 
+def reporting_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Runs of scheduled polls in which a monitor did not report, telling a silent monitor from a silent feed."""
+    inp = Inputs(spark, root)
+    return mon.reporting_gaps(inp.table("feed_polls"), inp.table("edm_status"), as_of)
+
+
 def tagged_periods(inp: Inputs, as_of=None) -> DataFrame:
     return h.tagged_periods(_periods(inp, as_of))
 

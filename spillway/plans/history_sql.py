@@ -311,3 +311,24 @@ SELECT c.company, c.snapshot_ts,
   count(DISTINCT monitor_id) FILTER (WHERE state = 'offline') AS n_offline,
   count(DISTINCT monitor_id) FILTER (WHERE state = 'unknown') AS n_unknown
 FROM clean_status c JOIN newest n USING (company, snapshot_ts) GROUP BY c.company, c.snapshot_ts"""
+
+REPORTING_GAPS_SQL = f"""WITH due AS (
+  SELECT company, due_ts, row_number() OVER (PARTITION BY company ORDER BY due_ts) AS n
+  FROM (SELECT DISTINCT company, due_ts FROM feed_polls WHERE due_ts <= {AS_OF_SQL})
+),
+answered AS (
+  SELECT company, monitor_id, snapshot_ts,
+    (SELECT min(due_ts) FROM due d WHERE d.company = s.company AND d.due_ts >= s.snapshot_ts) AS due_ts
+  FROM (SELECT DISTINCT company, monitor_id, snapshot_ts FROM edm_status) s
+),
+missed AS (
+  SELECT m.company, m.monitor_id, d.due_ts, d.n,
+    NOT EXISTS (SELECT 1 FROM answered a WHERE a.company = d.company AND a.due_ts = d.due_ts) AS silent
+  FROM (SELECT DISTINCT company, monitor_id FROM edm_status) m JOIN due d USING (company)
+  WHERE NOT EXISTS (SELECT 1 FROM answered a
+    WHERE a.company = d.company AND a.due_ts = d.due_ts AND a.monitor_id IS NOT DISTINCT FROM m.monitor_id)
+)
+SELECT company, monitor_id, min(due_ts) AS gap_start_ts, max(due_ts) AS gap_end_ts,
+  count(*) AS n_missed, count(*) FILTER (WHERE silent) AS n_feed_silent
+FROM (SELECT *, n - row_number() OVER (PARTITION BY company, monitor_id ORDER BY n) AS run FROM missed)
+GROUP BY company, monitor_id, run"""

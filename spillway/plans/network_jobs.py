@@ -45,6 +45,13 @@ def cell_exposure_minutes(spark: SparkSession, root: str, as_of=None) -> DataFra
     return cm.cell_exposure_minutes(inp.latest(as_of), inp.tiles, totals, inp.network())
 
 
+def catchment_daily_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per outlet catchment and UTC day: discharge minutes of the monitors placed in it."""
+    inp = Inputs(spark, root)
+    daily = hs.daily_discharge_minutes(h.discharge_events(h.state_periods(inp.alert_rows, as_of)), as_of)
+    return cm.daily_exposure(inp.latest(as_of), inp.tiles, path_to_outlet(inp.cells, inp.max_rounds), daily)
+
+
 def impact_change_between_snapshots(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Impacted cells that appeared, cleared or changed count since the previous poll."""
     inp = Inputs(spark, root)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for catchment, integrity and time-comparison queries."""
 
-from spillway.plans.history_sql import ALERTS_CTE
+from spillway.plans.history_sql import ALERTS_CTE, DAILY_DISCHARGE_MINUTES_SQL
 from spillway.plans.impact_sql import AS_OF_SQL, CELLS_CTE, CLEAN_STATUS_CTE, PLACED_CTE
 
 _WALK = """
@@ -135,3 +135,11 @@ SELECT sp.t, sp.company, sp.scope,
   coalesce((SELECT count(*) FROM counts_at k WHERE k.t = sp.t AND k.company = sp.company AND k.scope = sp.scope), 0) AS n_cells,
   coalesce((SELECT max(n) FROM counts_at k WHERE k.t = sp.t AND k.company = sp.company AND k.scope = sp.scope), 0) AS max_upstream
 FROM spine sp"""
+
+CATCHMENT_DAILY_EXPOSURE_SQL = f"""WITH RECURSIVE {CLEAN_STATUS_CTE},{CELLS_CTE},{PLACED_CTE},{_WALK}
+SELECT l.company, o.tile_id, o.o_row AS outlet_row, o.o_col AS outlet_col, d.day,
+  count(*) AS n_monitors, sum(d.minutes) AS exposure_min
+FROM located l JOIN outlets o USING (tile_id, "row", col)
+JOIN ({DAILY_DISCHARGE_MINUTES_SQL}) d ON d.company = l.company AND d.monitor_id = l.monitor_id
+WHERE d.minutes > 0
+GROUP BY ALL"""

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("as_of", _TS), ("data_ts", _TS), ("finished_ts", _TS),
         ("succeeded", _B), ("objects_written", _I), ("error", _S),
     ),
+    "feed_polls": _schema(("poll_id", _L), ("company", _S), ("due_ts", _TS)),
 }
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["water_companies", "grid_tiles", "flow_grid", "edm_status", "edm_alerts", "geo_docs", "refresh_runs"]
+TABLES = ["water_companies", "grid_tiles", "flow_grid", "edm_status", "edm_alerts", "geo_docs", "refresh_runs", "feed_polls"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
