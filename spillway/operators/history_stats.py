@@ -103,8 +103,8 @@ def concurrent_discharges_peak(discharges: DataFrame, as_of=None) -> DataFrame:
     """Largest number of a company's periods covering one instant, per UTC day.
 
     Periods are cut at midnight, so each (company, day) is an independent
-    sweep over its own +1/-1 events; ends sort before starts at one instant
-    because periods are half-open.
+    sweep over its own +1/-1 events. They are summed per instant first: periods
+    are half-open, and the sweep then holds one row per second of a day at most.
     """
     p = _day_pieces(discharges.filter(F.col("start_ts") < _end(as_of)), as_of).filter(F.col("_ov") > 0)
     lo = F.greatest(F.col("_s"), F.col("_d") * US_PER_DAY)
@@ -117,8 +117,8 @@ def concurrent_discharges_peak(discharges: DataFrame, as_of=None) -> DataFrame:
                 F.struct(hi.alias("t"), F.lit(-1).alias("delta")),
             )
         ).alias("_ev"),
-    ).select("company", "_d", "_ev.t", "_ev.delta")
-    w = Window.partitionBy("company", "_d").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
+    ).groupBy("company", "_d", F.col("_ev.t").alias("t")).agg(F.sum("_ev.delta").alias("delta"))
+    w = Window.partitionBy("company", "_d").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("n", F.sum("delta").over(w))
     g = ev.groupBy("company", "_d").agg(
         F.max("n").alias("peak"),

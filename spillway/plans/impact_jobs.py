@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from spillway.functions.reproject import with_wgs84
 from spillway.operators import impact as imp
 from spillway.operators import spills
-from spillway.operators.network import CELL_KEY, jump_to_roots
+from spillway.operators.catchments import path_to_outlet
+from spillway.operators.network import CELL_KEY
 from spillway.plans.inputs import Inputs
 from spillway.plans.publish import publish_root
 from spillway.session import as_utc, materialize
@@ -127,21 +128,10 @@ def upstream_area(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).network().upstream_area()
 
 
-def _outlets(inp: Inputs, weight: bool = False) -> DataFrame:
-    cells = inp.cells
-    if weight:
-        diag = (F.col("recv_row") != F.col("row")) & (F.col("recv_col") != F.col("col"))
-        size = F.sqrt(F.col("area_km2") * F.lit(1.0e6))
-        cells = cells.withColumn("step_km", F.when(diag, size * F.sqrt(F.lit(2.0))).otherwise(size) / 1000.0)
-    return jump_to_roots(
-        cells, ["tile_id"], ["row", "col"], ["recv_row", "recv_col"], inp.max_rounds,
-        "step_km" if weight else None,
-    )
-
-
 def outlet_catchments(spark: SparkSession, root: str) -> DataFrame:
     """For every cell, the outlet its flow reaches and the hops to it."""
-    r = _outlets(Inputs(spark, root))
+    inp = Inputs(spark, root)
+    r = path_to_outlet(inp.cells, inp.max_rounds)
     return r.filter(~F.col("cyclic")).select(
         "tile_id", "row", "col",
         F.col("root_row").alias("outlet_row"), F.col("root_col").alias("outlet_col"), "hops",
