@@ -204,7 +204,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
             out = []
             for chunk in _vectors(batch.column("_text"), m.terms, m.idf):
                 for numbers, weights in chunk:
-                    key = numbers.tobytes() + weights.tobytes() if len(numbers) > 1 else b""
+                    key = numbers.tobytes() + weights.tobytes()
                     if key not in known:
                         if len(known) > 50_000:
                             known.clear()

@@ -137,6 +137,13 @@ def test_toxicity_on_held_out_rows(spark, nothing):
     assert np.mean([(scores[i] >= 0.7) == (i % 4 == 0) for i in held]) > 0.97 and scores[400] < 0.7 and len(scores) == 402
     empty = toxicity.fit(nothing, marks)
     assert [r.score for r in toxicity.score_toxicity(docs.limit(2), empty).collect()] == [0.0, 0.0]
+    # blank texts and texts without a term, in one task: each scored as if alone, whichever comes first
+    few = [(1, ""), (2, "xylophone quartz"), (3, None), (4, "zebra")]
+    alone = {i: toxicity.score_toxicity(spark.createDataFrame([(i, t)], "doc_id long, text string"), model).first() for i, t in few}
+    assert alone[1].cosines != alone[2].cosines
+    for order in (few, few[::-1]):
+        together = toxicity.score_toxicity(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), model).collect()
+        assert {r.doc_id: r for r in together} == alone
 
 
 def test_source_mix_reaches_targets(spark, nothing):
