@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from spillway.llm.wordarrays import text_chunks
 
 SPACE = "▁"
+# A surrogate stands between units: no valid text holds one.
+_BETWEEN = "\ud800"
 _SEPARATOR = 0
 _UNKNOWN = 1
 # Bytes of text that are encoded together.
@@ -60,7 +62,7 @@ class PieceModel:
         self.code = np.full(0x110000, _UNKNOWN, np.uint16 if len(alphabet) < 65_000 else np.uint32)
         self.code[[ord(c) for c in alphabet]] = np.arange(2, len(alphabet) + 2)
         self.code[ord(" ")] = self.code[ord(SPACE)]
-        self.code[0] = _SEPARATOR
+        self.code[ord(_BETWEEN)] = _SEPARATOR
         self.parts = {}
         for piece, i in self.ids.items():
             if len(piece) > 1:
@@ -161,7 +163,7 @@ class Encoder:
         runs = [u for u in units if len(u) > 1 and u[0] in f" {SPACE}" and u[1] in f" {SPACE}"]
         direct = set(runs)
         indexed = [u for u in units if u not in direct]
-        found = self._match(indexed) + [self._bytes_for([self.model.ids.get(s, -ord(s[0])) for s, _ in self.model.merge(u.replace(" ", SPACE))]) for u in runs]
+        found = self._match(indexed) + [self._bytes_for([self.model.ids.get(s, ~ord(s[0])) for s, _ in self.model.merge(u.replace(" ", SPACE))]) for u in runs]
         lengths = np.array([len(f) for f in found], np.int64)
         base = len(self.lengths)
         self.known.update((u, base + i) for i, u in enumerate(indexed + runs))
@@ -170,16 +172,16 @@ class Encoder:
         self.flat = np.concatenate([self.flat, *[np.asarray(f, np.int32) for f in found]])
 
     def _bytes_for(self, pieces: list[int]) -> list[int]:
-        """Characters outside the vocabulary, given as negative code points, become their UTF-8 bytes."""
+        """Characters outside the vocabulary, given as complements of their code points, become their UTF-8 bytes."""
         if min(pieces, default=0) >= 0:
             return pieces
-        return [i for p in pieces for i in ([p] if p >= 0 else self.model.byte_ids[list(chr(-p).encode("utf-8", "replace"))].tolist())]
+        return [i for p in pieces for i in ([p] if p >= 0 else self.model.byte_ids[list(chr(~p).encode("utf-8", "replace"))].tolist())]
 
     def _match(self, units: list[str]) -> list[list[int]]:
         m = self.model
         if not units:
             return []
-        joined = "\0".join(units) + "\0" * m.longest
+        joined = _BETWEEN.join(units) + _BETWEEN * m.longest
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.array([len(u) for u in units])
         begin = np.cumsum(sizes + 1) - sizes - 1
@@ -205,7 +207,7 @@ class Encoder:
         unknown = np.flatnonzero(codes[:n] == _UNKNOWN)
         end = np.concatenate([start + m.length[piece], unknown + 1])
         start = np.concatenate([start, unknown])
-        piece = np.concatenate([m.usable[piece], -points[unknown].astype(np.int64)])
+        piece = np.concatenate([m.usable[piece], ~points[unknown].astype(np.int64)])
         return self._relax(start, end, piece, begin, sizes, n)
 
     @staticmethod

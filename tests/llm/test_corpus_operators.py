@@ -102,6 +102,19 @@ def test_pieces_equal_the_library_and_decode(spark, docs, nothing, rows):
     assert sentencepieces.encode(nothing).count() == 0
 
 
+def test_pieces_of_texts_with_nul_characters(spark):
+    """Made-up texts that hold U+0000 at the start, inside a word, alone and in runs."""
+    import sentencepiece
+
+    texts = ["river\0bank", "\0", "\0\0 level", "water \0 gauge\n\0", "plain text", "ends\0"]
+    library = sentencepiece.SentencePieceProcessor(model_file=sentencepieces.default_model_path())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    coded = sentencepieces.encode(docs)
+    got = {r.doc_id: r for r in coded.collect()}
+    assert [got[i].piece_ids for i in range(len(texts))] == library.encode(texts) and all(r.restored for r in got.values())
+    assert {r.doc_id: r.text for r in sentencepieces.decode(coded).collect()} == dict(enumerate(texts))
+
+
 def test_personal_data_patterns_and_redaction(spark):
     texts = ["mail a.b@x.example.com, 1.2.3.400 or 10.0.0.1", "card 4111 1111 1111 1111 x", "+1 (555) 555-0100 é +12", None, "", "@" * 3000 + "a" * 3000]
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
