@@ -171,6 +171,28 @@ def test_source_mix_reaches_targets(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_source_mix_reaches_targets_when_cells_run_out(spark):
+    """Half of all words are wanted in equal parts, which takes every word of one cell and leaves others to fill up."""
+    sizes = {("a", "en"): 1600, ("a", "de"): 400, ("b", "en"): 200, ("b", "de"): 1000, ("c", "en"): 100, ("c", "de"): 100}
+    rng = random.Random(6)
+    cells = [cell for cell, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, prose(rng, 30), lang, source) for i, (source, lang) in enumerate(cells)], "doc_id long, text string, lang string, source string")
+    goal = {"source": {"a": 0.45, "b": 0.45, "c": 0.1}, "lang": {"en": 0.6, "de": 0.4}}
+    got = mixing.mix_sources(docs, keep_share=0.5, targets=goal).select("source", "lang", "mix.*").toPandas()
+    expected = got.n_words * got.probability
+    assert expected.sum() / got.n_words.sum() == pytest.approx(0.5, abs=1e-3)
+    for margin, wanted in goal.items():
+        for value, share in wanted.items():
+            rows = got[got[margin] == value]
+            assert expected[rows.index].sum() / expected.sum() == pytest.approx(share, abs=3e-3)
+            assert rows.target_shares.iloc[0][margin] == pytest.approx(share) and rows.reached_shares.iloc[0][margin] == pytest.approx(share, abs=3e-3)
+    # more of c than there is: all of it is drawn, a and b share the rest as wanted, and the miss is reported
+    got = mixing.mix_sources(docs, keep_share=0.5, targets={"source": {"a": 0.4, "b": 0.2, "c": 0.4}, "lang": {"en": 0.6, "de": 0.4}}).select("source", "mix.*").toPandas()
+    shares = {s: r["source"] for s, r in zip(got.source, got.reached_shares)}
+    left = 1 - 200 / 1700
+    assert shares == pytest.approx({"a": left * 2 / 3, "b": left / 3, "c": 200 / 1700}, abs=3e-3)
+
+
 def test_statistics_equal_brute_force_and_outliers_go(spark, docs, nothing, rows):
     def expected(text):
         text = text or ""
