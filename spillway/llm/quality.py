@@ -125,7 +125,7 @@ def judge_quality(
     most `farthest`. The estimates use documents that passed the base rules.
 
     A (language, source) group of fewer than `least_group` such documents is judged
-    with its whole language. Null languages and sources form their own groups.
+    by the shape of its whole language, large sources included. Null languages and sources form their own groups.
     Repeated rows are judged alike. No documents give no rows.
     """
     label = lambda c: F.coalesce(F.col(f"row.`{c}`").cast("string"), F.lit("(none)"))
@@ -136,10 +136,15 @@ def judge_quality(
         "text-statistics",
     )
     sizes = counted.groupBy("lang_group", "own_source").agg(F.count_if(~F.col("base_failed")).alias("size"))
-    groups = stored(sizes.select("lang_group", "own_source", F.when(F.col("size") >= least_group, F.col("own_source")).otherwise("*").alias("source_group")), "quality-groups")
-    placed = counted.join(groups, ["lang_group", "own_source"])
+    # '=' before a source's name, so that none can be taken for the whole language
+    groups = stored(sizes.select("lang_group", "own_source", F.when(F.col("size") >= least_group, F.concat(F.lit("="), "own_source")).otherwise("*").alias("source_group")), "quality-groups")
+    placed = counted.join(groups, ["lang_group", "own_source"]).drop("own_source")
     keys = ["lang_group", "source_group"]
-    passed = placed.where(~F.col("base_failed")).select(*keys, *LEAST_SPREAD)
+    # documents of large sources count for their source, and for their language where a small source needs its shape
+    mixed = groups.where("source_group = '*'").select("lang_group").distinct()
+    good = placed.where(~F.col("base_failed")).select(*keys, *LEAST_SPREAD)
+    for_language = good.where("source_group <> '*'").join(mixed, "lang_group", "left_semi").withColumn("source_group", F.lit("*"))
+    passed = stored(good.unionByName(for_language.select(*good.columns)), "passed-statistics")
 
     middle = passed.groupBy(*keys).agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in LEAST_SPREAD))
     start = sum((F.pow((F.col(n) - F.col(f"mid_{n}")) / F.lit(spread), F.lit(2.0)) for n, spread in LEAST_SPREAD.items()), F.lit(0.0))

@@ -214,6 +214,17 @@ def test_statistics_equal_brute_force_and_outliers_go(spark, docs, nothing, rows
     assert sum(kept[i] for i in range(300)) >= 297 and not any(kept[1000 + i] for i in range(10))
 
 
+def test_outliers_of_rare_sources_are_judged_with_their_language(spark):
+    """A made-up language with one large source and one document each way from two rare ones."""
+    rng = random.Random(4)
+    plain = [(i, prose(rng, rng.randint(60, 300)), "en", "large") for i in range(300)]
+    odd = " ".join(w + "***$$$" for w in prose(rng, 100).split())
+    rare = [(1000, odd, "en", "rare"), (1001, prose(rng, 100), "en", "*")]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(plain + rare, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == 302 and not got[1000].kept and got[1001].kept and got[1000].distance > 100
+    assert sum(got[i].kept for i in range(300)) >= 297
+
+
 def test_secrets_with_and_without_trigrams(spark):
     key = "0123456789abcdef" * 2
     texts = [f'é api_key = "{key}" end', "PassWord: short", "AKIA" + "Z9" * 8, "secret=abc token: longenough1", None, "", "ghp_" + "z1" * 20]
