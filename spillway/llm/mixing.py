@@ -58,17 +58,17 @@ def _scale(cells: DataFrame, budget: float) -> float:
 
 
 def share_goals(cells: DataFrame, budget: float, targets: dict[str, dict[str, float]] | None = None, temper: dict[str, float] = TEMPER) -> dict[str, DataFrame]:
-    """Per marginal a table (value, target, goal).
+    """Per marginal a table (value, target, goal, spent).
 
     `goal` is the target as far as `budget` words can meet it: a value with too
-    few words gives all it has, and the others share the rest in proportion to
+    few words gives all it has and is `spent`, and the others share the rest in proportion to
     their targets.
     """
     goals = {}
     for margin in MARGINS:
         wanted = stored(_targets(cells, margin, (targets or {}).get(margin), temper.get(margin, 1.0)).withColumn("ratio", F.col("target") / F.col("words")), f"target-{margin}")
         taken = F.least(F.lit(1.0), F.col("ratio") * _scale(wanted, budget))
-        goals[margin] = wanted.select(margin, "target", (F.col("words") * taken / budget).alias("goal"))
+        goals[margin] = wanted.select(margin, "target", (F.col("words") * taken / budget).alias("goal"), (taken >= 1).alias("spent"))
     return goals
 
 
@@ -76,27 +76,33 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame], budget: float, tolerance
     """Add `fitted`, each cell's share of `budget` words once all marginals are within `tolerance` of their goals.
 
     `cells` has source, lang, topic and words > 0. No cell is fitted to more
-    words than it has. Goals that no weights can meet together are met as
+    words than it has; cells of spent values give all of theirs from the start. Goals that no weights can meet together are met as
     closely as the sweeps get.
     """
     most = F.col("words") / budget
-    fitted = cells.withColumn("fitted", F.col("words").cast("double"))
+    settled, wanted, fitted = F.lit(False), F.lit(True), cells
+    for margin in MARGINS:
+        fitted = fitted.join(goals[margin].select(margin, F.col("spent").alias(f"spent_{margin}"), (F.col("goal") > 0).alias(f"wanted_{margin}")), margin)
+        settled, wanted = settled | F.col(f"spent_{margin}"), wanted & F.col(f"wanted_{margin}")
+    fitted = fitted.select(*cells.columns, (settled & wanted).alias("settled"))
+    fitted = stored(fitted.withColumn("fitted", F.when(F.col("settled"), most).otherwise(F.col("words").cast("double"))), "settled-cells")
+    held, free = F.when(F.col("settled"), F.col("fitted")).otherwise(0.0), F.when(F.col("settled"), 0.0).otherwise(F.col("fitted"))
     for sweep in range(most_sweeps):
         error = F.lit(0.0)
         for margin in MARGINS:
-            now = fitted.groupBy(margin).agg(F.sum("fitted").alias("now")).join(goals[margin], margin)
-            now = now.select(margin, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0).alias("factor"))
-            fitted = fitted.join(now, margin).withColumn("fitted", F.least(F.col("fitted") * F.col("factor"), most))
+            now = fitted.groupBy(margin).agg(F.sum(held).alias("held"), F.sum(free).alias("free")).join(goals[margin], margin)
+            now = now.select(margin, F.when(F.col("free") > 0, F.greatest(F.col("goal") - F.col("held"), F.lit(0.0)) / F.col("free")).otherwise(0.0).alias("factor"))
+            fitted = fitted.join(now, margin).withColumn("fitted", F.when(F.col("settled"), F.col("fitted")).otherwise(F.least(F.col("fitted") * F.col("factor"), most)))
             # the first factors of all only bring the total to 1
             error = F.greatest(error, F.abs(F.col("factor") - 1)) if sweep or margin != MARGINS[0] else error
             fitted = fitted.withColumn("error", error).drop("factor")
             error = F.col("error")
         fitted = stored(fitted, "raked-cells")
-        worst = fitted.where("fitted > 0").agg(F.max("error")).first()[0]
+        worst = fitted.where("fitted > 0 and not settled").agg(F.max("error")).first()[0]
         fitted = fitted.drop("error")
         if worst is None or worst < tolerance:
             break
-    return fitted
+    return fitted.drop("settled")
 
 
 def mix_sources(
