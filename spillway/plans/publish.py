@@ -66,6 +66,17 @@ class _Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def replace(self, ready: str, current: str, old: str) -> None:
+        """Put ``ready`` in the place of ``current``, which moves to ``old``; on failure ``current`` stays."""
+        if self.exists(current):
+            self.move(current, old)
+        try:
+            self.move(ready, current)
+        except Exception:
+            if self.exists(old):
+                self.move(old, current)
+            raise
+
     def write(self, path: str, text: str) -> None:
         out = self._fs.create(self._path(path), True)
         try:
@@ -103,14 +114,7 @@ def publish_folders(docs: DataFrame, root: str, placed: Callable[[str, str], Non
                 files.move(f"{source}/{file}", f"{ready}/{name}")
                 if placed:
                     placed(folder, name)
-            if files.exists(current):
-                files.move(current, old)
-            try:
-                files.move(ready, current)
-            except Exception:
-                if files.exists(old):
-                    files.move(old, current)
-                raise
+            files.replace(ready, current, old)
         except Exception as error:
             log.warning("%s keeps its old documents: %s", folder, error)
             failed[folder] = str(error)
@@ -118,6 +122,16 @@ def publish_folders(docs: DataFrame, root: str, placed: Callable[[str, str], Non
     return failed
 
 
+def publish_rows(rows: DataFrame, root: str, folder: str, partitions: list[str], as_of: str) -> None:
+    """Replace ``root/folder`` by ``rows`` as JSON lines in many files, with a marker that readers of the rows skip."""
+    run, files = uuid.uuid4().hex[:12], _Files(rows.sparkSession, root)
+    staging = f"{root}/_staging/{run}"
+    rows.write.partitionBy(*partitions).option("ignoreNullFields", "false").json(f"{staging}/{folder}")
+    files.write(f"{staging}/{folder}/_{MARKER_SUFFIX}", as_of)
+    files.replace(f"{staging}/{folder}", f"{root}/{folder}", f"{root}/_superseded/{run}/{folder}")
+    files.delete(staging)
+
+
 def write_text(spark: SparkSession, root: str, path: str, text: str) -> None:
     """Write one short text file, such as a marker, at exactly its path."""
     _Files(spark, root).write(f"{root}/{path}", text)

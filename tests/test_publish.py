@@ -103,6 +103,16 @@ def test_refresh_writes_a_marker_for_every_company(spark, small, tmp_root):
     assert _text(tmp_root, "downstream_impact/global_timestamp.txt") == "2024-01-30T00:00:00"
 
 
+def test_history_refresh_exports_a_row_per_period(spark, small, tmp_root):
+    for _ in range(2):
+        closed = pj.discharge_history_refresh(spark, small, None, tmp_root)
+    read = spark.read.schema(closed.schema).json(f"{tmp_root}/discharge_periods").select(*closed.columns)
+    assert read.count() == closed.count() > 0
+    assert read.exceptAll(closed).count() == 0
+    assert _present(tmp_root, "discharge_periods") == ["_SUCCESS", "_timestamp.txt", "kind=discharge", "kind=offline"]
+    assert _text(tmp_root, "discharge_periods/_timestamp.txt") == "2024-01-30T00:00:00"
+
+
 def test_history_export_is_column_oriented(spark, small, tmp_root):
     docs = pj.history_json_export(spark, small, None, tmp_root).collect()
     assert {d.kind for d in docs} == {"discharge", "offline"}
