@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import language_model, mixing, near_duplicates, page_text, personal_data, quality, secret_scan, sentencepieces, top_vectors, toxicity
+from spillway.llm import (
+    hard_negatives,
+    language_model,
+    mixing,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    quality_classifier,
+    resampling,
+    secret_scan,
+    sentencepieces,
+    top_vectors,
+    toxicity,
+)
 from spillway.llm.tables import id_fold, read_table
 
 
@@ -97,3 +111,28 @@ def pages_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, and its length in characters."""
     found = page_text.extract_text(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = id_fold(F.col("doc_id"), 5) == 0
+    model = quality_classifier.fit(documents, labels.where(~held_out))
+    scored = quality_classifier.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn towards the wording of the benchmark texts; every document with its weight."""
+    weighted = resampling.importance_weights(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return resampling.draw(weighted, percent=5).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"), "n_words")
+
+
+def vectors_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth vector.
+
+    Every seventh vector carries the next label instead of its own, as mislabelled rows do.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
