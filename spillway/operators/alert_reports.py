@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spillway.functions.timecols import utc_date
+from spillway.functions.timecols import minutes_between, utc_date, utc_day_number
 from spillway.session import ts_lit
 from spillway.sources.alerts import ALERT_KEY, earliest_deliveries
 
@@ -82,3 +82,30 @@ def status_alert_agreement(latest: DataFrame, replayed: DataFrame) -> DataFrame:
         *MONITOR_KEY, "snapshot_ts", "feed_state", "alert_state",
         (F.col("feed_state") == F.col("alert_state")).alias("agree"),
     )
+
+
+def monitor_state_timeline(status: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Every poll's state beside the state that the alert log implies at that instant, and how long the feed is behind.
+
+    Polls and alerts are put in one order per monitor and UTC day, where each
+    poll takes up the latest alert before it. What a day begins with comes from
+    a summary of one row per monitor and day, so a busy monitor is spread out.
+    """
+    changed = F.when(F.col("state") != F.col("prev_state"), F.col("ts"))
+    alerts = replayed.select(*MONITOR_KEY, F.col("ts").alias("at"), F.lit(0).alias("poll"), "seq", F.col("state").alias("alert_state"), changed.alias("since"), F.lit(None).cast("string").alias("feed_state"))
+    polls = status.select(
+        *MONITOR_KEY, F.col("snapshot_ts").alias("at"), F.lit(1).alias("poll"), F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("string").alias("alert_state"), F.lit(None).cast("timestamp").alias("since"), F.col("state").alias("feed_state"),
+    )
+    rows = alerts.unionByName(polls).withColumn("day", utc_day_number(F.col("at")))
+    so_far = Window.partitionBy(*MONITOR_KEY, "day").orderBy("at", "poll", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.select(*MONITOR_KEY, "day", "at", "poll", "feed_state", *(F.last(c, True).over(so_far).alias(c) for c in ("alert_state", "since"))).where("poll = 1")
+    latest = F.max_by("alert_state", F.when(F.col("poll") == 0, F.struct("at", "seq")))
+    before = Window.partitionBy(*MONITOR_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*MONITOR_KEY, "day").agg(latest.alias("alert_state"), F.max("since").alias("since"))
+    days = days.select(*MONITOR_KEY, "day", F.last("alert_state", True).over(before).alias("old_state"), F.last("since", True).over(before).alias("old_since"))
+    state, since = F.coalesce("alert_state", "old_state", F.lit("dry")), F.coalesce("since", "old_since")
+    agree = F.col("feed_state") == F.col("alert_state")
+    out = within.join(days, [*MONITOR_KEY, "day"]).select(*MONITOR_KEY, F.col("at").alias("snapshot_ts"), "feed_state", state.alias("alert_state"), since.alias("alert_since_ts"))
+    behind = F.when(agree, 0.0).when(F.col("feed_state") != "unknown", minutes_between(F.col("alert_since_ts"), F.col("snapshot_ts")))
+    return out.withColumn("agree", agree).withColumn("behind_min", behind)

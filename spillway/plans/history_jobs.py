@@ -9,9 +9,11 @@ from spillway.operators import alert_reports as ar
 from spillway.operators import history as h
 from spillway.operators import history_stats as hs
 from spillway.operators import monitors as mon
+from spillway.operators import restatement, spill_counting
 from spillway.functions.timecols import utc_date
 from spillway.plans.inputs import Inputs
 from spillway.plans.publish import publish_root
+from spillway.session import ts_lit
 from spillway.sources.alerts import CLEAN_ALERT_COLUMNS
 from spillway.sources.status import CLEAN_STATUS_COLUMNS, status_quarantine
 
@@ -176,6 +178,25 @@ def status_alert_agreement(spark: SparkSession, root: str, as_of=None) -> DataFr
     )
 
 
+def monitor_state_timeline(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every poll's state against the state the alert log implies at that time, and how far the feed is behind."""
+    inp = Inputs(spark, root)
+    polls = inp.status_rows.where(F.col("snapshot_ts") <= ts_lit(as_of))
+    return ar.monitor_state_timeline(polls, h.replayed_alerts(inp.alert_rows, as_of))
+
+
+def annual_spill_return(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per monitor and year: spills by the 12/24-hour count, and hours of discharge."""
+    return spill_counting.annual_spill_return(_discharges(Inputs(spark, root), as_of), as_of)
+
+
+def discharge_restatement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per company and day: discharge hours as known at the day's end, and as known now."""
+    inp = Inputs(spark, root)
+    daily = hs.company_daily_summary(hs.daily_discharge_minutes(h.discharge_events(h.state_periods(inp.alerts_clean, as_of)), as_of))
+    return restatement.discharge_restatement(inp.alerts_clean, daily, as_of)
+
+
 def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per monitor: its newest clean poll (the upserted current-state table)."""
     return mon.current_state(Inputs(spark, root).status_rows)

@@ -332,3 +332,60 @@ SELECT company, monitor_id, min(due_ts) AS gap_start_ts, max(due_ts) AS gap_end_
   count(*) AS n_missed, count(*) FILTER (WHERE silent) AS n_feed_silent
 FROM (SELECT *, n - row_number() OVER (PARTITION BY company, monitor_id ORDER BY n) AS run FROM missed)
 GROUP BY company, monitor_id, run"""
+
+
+MONITOR_STATE_TIMELINE_SQL = f"""WITH {CLEAN_STATUS_CTE.lstrip()},{ALERTS_CTE},
+beside AS (
+  SELECT s.company, s.monitor_id, s.snapshot_ts, s.state AS feed_state,
+    coalesce(arg_max(r.state, (r.ts, r.seq)), 'dry') AS alert_state, max(r.ts) FILTER (WHERE r.state <> r.prev_state) AS alert_since_ts
+  FROM clean_status s LEFT JOIN replayed r ON r.company = s.company AND r.monitor_id = s.monitor_id AND r.ts <= s.snapshot_ts
+  WHERE s.snapshot_ts <= {AS_OF_SQL} GROUP BY ALL
+)
+SELECT *, feed_state = alert_state AS agree,
+  CASE WHEN feed_state = alert_state THEN 0.0 WHEN feed_state <> 'unknown' THEN (epoch_us(snapshot_ts) - epoch_us(alert_since_ts)) / 6e7 END AS behind_min
+FROM beside"""
+
+# Walks from block to block, one step a round.
+ANNUAL_SPILL_RETURN_SQL = f"""WITH RECURSIVE {ALERTS_CTE.lstrip()},
+runs AS (
+  SELECT company, monitor_id, epoch_us(start_ts) AS t0, epoch_us(coalesce(stop_ts, {AS_OF_SQL})) AS t1
+  FROM discharges WHERE coalesce(stop_ts, {AS_OF_SQL}) > start_ts
+),
+blocks(company, monitor_id, b0, b1) AS (
+  SELECT company, monitor_id, min(t0), min(t0) + 43200000000 FROM runs GROUP BY ALL
+  UNION ALL
+  SELECT company, monitor_id, CASE WHEN nxt < b1 + 86400000000 THEN b1 ELSE nxt END,
+    CASE WHEN nxt < b1 + 86400000000 THEN b1 + 86400000000 ELSE nxt + 43200000000 END
+  FROM (SELECT b.company, b.monitor_id, b.b1, min(r.t0) AS nxt
+        FROM blocks b JOIN runs r ON r.company = b.company AND r.monitor_id = b.monitor_id AND r.t1 > b.b1
+        GROUP BY b.company, b.monitor_id, b.b1)
+),
+spills AS (SELECT company, monitor_id, year(make_timestamp(b0)) AS year, count(*) AS n_spills FROM blocks GROUP BY ALL),
+hours AS (
+  SELECT company, monitor_id, y AS year,
+    sum(least(t1, epoch_us(make_timestamp(y + 1, 1, 1, 0, 0, 0))) - greatest(t0, epoch_us(make_timestamp(y, 1, 1, 0, 0, 0)))) / 3.6e9 AS discharge_hours
+  FROM runs, LATERAL (SELECT unnest(generate_series(year(make_timestamp(t0)), year(make_timestamp(t1 - 1)))) AS y) GROUP BY ALL
+)
+SELECT company, monitor_id, year, coalesce(n_spills, 0) AS n_spills, coalesce(discharge_hours, 0) AS discharge_hours
+FROM spills FULL JOIN hours USING (company, monitor_id, year)"""
+
+# Replays all alerts received by each day's end, once for every day.
+DISCHARGE_RESTATEMENT_SQL = f"""WITH {ALERTS_CTE.lstrip()},
+ends AS (
+  SELECT unnest(generate_series((SELECT min(CAST(floor(epoch_us(ts) / 86400e6) AS BIGINT)) FROM clean_alerts),
+                                CAST(epoch_us({AS_OF_SQL}) // 86400000000 - 1 AS BIGINT))) AS dn
+),
+known AS (
+  SELECT e.dn, a.company, a.monitor_id, epoch_us(a.ts) AS t0, a.alert,
+    coalesce(lead(epoch_us(a.ts)) OVER (PARTITION BY e.dn, a.company, a.monitor_id ORDER BY a.ts, a.seq), (e.dn + 1) * 86400000000) AS t1
+  FROM ends e JOIN clean_alerts a ON epoch_us(a.received_ts) <= (e.dn + 1) * 86400000000 AND epoch_us(a.ts) <= (e.dn + 1) * 86400000000
+),
+first_known AS (
+  SELECT company, DATE '1970-01-01' + CAST(dn AS INTEGER) AS day, sum(greatest(t1 - greatest(t0, dn * 86400000000), 0)) / 3.6e9 AS first_hours
+  FROM known WHERE alert = 'start' GROUP BY ALL
+),
+final AS (
+  SELECT company, day, sum(minutes) / 60 AS final_hours FROM daily WHERE day + 1 <= CAST({AS_OF_SQL} AS DATE) GROUP BY ALL
+)
+SELECT company, day, coalesce(first_hours, 0) AS first_hours, coalesce(final_hours, 0) AS final_hours
+FROM first_known FULL JOIN final USING (company, day) WHERE coalesce(first_hours, 0) > 0 OR coalesce(final_hours, 0) > 0"""

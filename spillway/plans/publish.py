@@ -137,16 +137,21 @@ def write_text(spark: SparkSession, root: str, path: str, text: str) -> None:
     _Files(spark, root).write(f"{root}/{path}", text)
 
 
-def write_documents(docs: DataFrame, root: str, dataset: str, partitions: list[str]) -> None:
-    """Replace single documents of an archive that keeps the others; ``docs`` has the partition columns and ``document``."""
-    (
-        docs.select(*partitions, "document")
-        .repartition(*partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .text(f"{root}/{dataset}")
-    )
+def publish_files(docs: DataFrame, root: str) -> None:
+    """Put single documents (folder, name, document) at their paths, beside whatever else lies in their folders.
+
+    A file of the same name is replaced and moves to ``_superseded/<run>/``.
+    """
+    spark, run = docs.sparkSession, uuid.uuid4().hex[:12]
+    staging, files = f"{root}/_staging/{run}", _Files(docs.sparkSession, root)
+    docs.select("folder", "name", "document").repartition("folder", "name").write.partitionBy("folder", "name").text(staging)
+    for part in [n for n in files.names(staging) if n.startswith("folder=")]:
+        folder = unquote(part.removeprefix("folder="))
+        for held in files.names(f"{staging}/{part}"):
+            name = unquote(held.removeprefix("name="))
+            (file,) = files.names(f"{staging}/{part}/{held}")
+            files.replace(f"{staging}/{part}/{held}/{file}", f"{root}/{folder}/{name}", f"{root}/_superseded/{run}/{folder}/{name}")
+    files.delete(staging)
 
 
 def write_manifest(manifest: DataFrame, root: str, dataset: str, partitions: list[str]) -> None:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from spillway.plans import geo_jobs, history_jobs, impact_jobs, network_jobs, publish_jobs
+from spillway.plans import geo_jobs, history_jobs, impact_jobs, network_jobs, site_jobs
 from spillway.plans.inputs import Inputs
 
 AS_OF = datetime(2024, 1, 30, tzinfo=timezone.utc)
@@ -72,7 +72,7 @@ def test_collections_hold_the_reaches_and_points(spark, root):
 
 
 def test_single_company_archive_rows(spark, root, tmp_root):
-    rows = publish_jobs.single_company_impact_archive(spark, root, "northvale", None, tmp_root).collect()
+    rows = site_jobs.single_company_impact_archive(spark, root, "northvale", None, tmp_root).collect()
     assert {r.archive_name for r in rows} <= {"240130_000000"}
     inp = Inputs(spark, root)
     want = geo_jobs.reaches_wgs84(inp).filter("company = 'northvale' AND scope = 'incl_48hrs'").count()
