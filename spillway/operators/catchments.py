@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.timecols import utc_day_number
-from spillway.operators.impact import IMPACT_KEY, spill_trace, upstream_count
+from spillway.operators.impact import IMPACT_KEY, upstream_count
 from spillway.operators.network import CELL_KEY, DrainageNetwork, jump_to_roots
 from spillway.operators.ordered import with_next
 from spillway.operators.spills import SCOPE_CURRENT, SCOPE_RECENT, SCOPES, is_current, is_recent, place_rows
@@ -157,8 +157,8 @@ def impact_change(
 ) -> DataFrame:
     after_t = as_utc(as_of)
     before_t = after_t - timedelta(minutes=minutes)
-    after = upstream_count(spill_trace(latest_status(clean, after_t), tiles, network))
-    before = upstream_count(spill_trace(latest_status(clean, before_t), tiles, network))
+    after = upstream_count(latest_status(clean, after_t), tiles, network)
+    before = upstream_count(latest_status(clean, before_t), tiles, network)
     j = before.withColumnRenamed("n_upstream", "n_before").join(
         after.withColumnRenamed("n_upstream", "n_after"), IMPACT_KEY, "full"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.reproject import with_wgs84
 from spillway.operators.network import CELL_KEY, DrainageNetwork, jump_to_roots
-from spillway.operators.spills import place_rows, spill_scopes
+from spillway.operators.spills import SCOPE_CURRENT, SCOPE_RECENT, SCOPES, is_current, is_recent, place_rows, spill_scopes
 
 IMPACT_KEY = ["scope", "company", "tile_id", "row", "col"]
 
@@ -60,8 +60,21 @@ def upstream_measures(trace: DataFrame) -> DataFrame:
     )
 
 
-def upstream_count(trace: DataFrame) -> DataFrame:
-    return trace.groupBy(*IMPACT_KEY).agg(F.count(F.lit(1)).alias("n_upstream"))
+def impacted_cells(trace: DataFrame) -> DataFrame:
+    return trace.select(*IMPACT_KEY).distinct()
+
+
+def upstream_count(latest: DataFrame, tiles: DataFrame, network: DrainageNetwork) -> DataFrame:
+    """Number of spills upstream of each impacted cell, per scope.
+
+    Spills are counted per cell and the counts flow down the network, both
+    scopes side by side: one row per affected cell, never one per spill and cell.
+    """
+    rows = latest.filter(is_recent()).select("company", "x", "y", is_current().cast("long").alias(SCOPE_CURRENT), F.lit(1).cast("long").alias(SCOPE_RECENT))
+    counts = network.accumulate(place_rows(rows, tiles).select(*CELL_KEY, *SCOPES), SCOPES)
+    per_scope = F.explode(F.array(*[F.struct(F.lit(s).alias("scope"), F.col(s).alias("n_upstream")) for s in SCOPES]))
+    found = counts.join(tiles.select("tile_id", "company"), "tile_id").select("company", *CELL_KEY, per_scope.alias("s"))
+    return found.select("company", *CELL_KEY, "s.*").where("n_upstream > 0").select(*IMPACT_KEY, "n_upstream")
 
 
 def upstream_sources(trace: DataFrame) -> DataFrame:
@@ -75,8 +88,8 @@ def with_area(counts: DataFrame, network: DrainageNetwork) -> DataFrame:
     )
 
 
-def spills_per_area(trace: DataFrame, network: DrainageNetwork) -> DataFrame:
-    return with_area(upstream_count(trace), network).select(
+def spills_per_area(counts: DataFrame, network: DrainageNetwork) -> DataFrame:
+    return with_area(counts, network).select(
         *IMPACT_KEY, "n_upstream", "upstream_km2", "per_km2"
     )
 

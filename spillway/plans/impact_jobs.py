@@ -68,7 +68,8 @@ def downstream_trace(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def upstream_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Spilling monitors upstream of each impacted cell, per scope."""
-    return imp.upstream_count(spill_trace(Inputs(spark, root), as_of))
+    inp = Inputs(spark, root)
+    return imp.upstream_count(_latest_for(inp, as_of), inp.tiles, inp.network())
 
 
 def upstream_sources(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -79,7 +80,8 @@ def upstream_sources(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def spills_per_area(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Spilling monitors upstream per square kilometre of upstream area."""
     inp = Inputs(spark, root)
-    return imp.spills_per_area(spill_trace(inp, as_of), inp.network())
+    counts = imp.upstream_count(_latest_for(inp, as_of), inp.tiles, inp.network())
+    return imp.spills_per_area(counts, inp.network())
 
 
 def impact_points(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -92,7 +94,7 @@ def reach_vertices_for(inp: Inputs, as_of=None) -> DataFrame:
     """Vertices of the impacted reaches of both scopes, computed once per job."""
 
     def build() -> DataFrame:
-        cells = imp.upstream_count(spill_trace(inp, as_of))
+        cells = imp.impacted_cells(spill_trace(inp, as_of))
         return materialize(imp.reach_vertices(cells, inp.network(), inp.max_rounds))
 
     return inp.memo(("reach_vertices", as_utc(as_of)), build)

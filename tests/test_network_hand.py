@@ -86,7 +86,7 @@ def test_upstream_counts_names_and_area(spark, grid):
 def test_reaches_split_at_confluence(spark, grid):
     tiles, cells, net = grid
     trace = imp.spill_trace(status_rows(spark), tiles, net)
-    v = imp.reach_vertices(imp.upstream_count(trace), net, max_rounds_for(tiles))
+    v = imp.reach_vertices(imp.impacted_cells(trace), net, max_rounds_for(tiles))
     reaches = imp.impacted_reaches(v).collect()
     lines = {}
     for r in reaches:
