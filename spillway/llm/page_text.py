@@ -26,6 +26,10 @@ BLOCKS = frozenset(
     "legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul caption".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What a page's head may hold; any other element, and any text, ends the head even without its end tag.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# In these a closing slash in the start tag counts.
+DRAWINGS = frozenset(["svg", "math"])
 UNSEEN = frozenset("head script style noscript template title textarea select option button svg iframe object canvas audio video map datalist".split())
 # A start tag ends open elements of these kinds, as long as no element of the second kind lies between.
 ENDS = {
@@ -73,7 +77,13 @@ class PageTree(HTMLParser):
             self.links -= tag == "a"
         del self.stack[upto:]
 
+    def end_head(self) -> None:
+        if self.stack[-1][0] == "head":
+            self.pop(len(self.stack) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS and not self.hidden:
             ends, stops = ENDS[tag]
             place = None
@@ -105,6 +115,8 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(held in DRAWINGS for held, _ in self.stack):
+            self.pop(len(self.stack) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -116,6 +128,8 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.pieces.append(data)
             if self.links:
