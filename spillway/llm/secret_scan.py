@@ -9,6 +9,7 @@ search every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as ops
@@ -47,6 +48,7 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 _MOST_CHOICES = 16
+RUN = 128
 
 
 def _literals(parsed) -> list[list[str]]:
@@ -94,6 +96,21 @@ def _candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> D
     return met.groupBy("doc_key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sums_before(sizes: Column) -> Column:
+    """For each place of an array, the sum of all earlier values: by runs of RUN values first, then within each run."""
+    total = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda a, x: a + x)
+    number = lambda i: F.floor(i / RUN).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), number(F.size(sizes))), lambda r: total(F.slice(sizes, r * RUN + 1, F.lit(RUN))))
+    before_runs = lambda sums: F.transform(sums, lambda _, r: total(F.slice(sums, F.lit(1), r)))
+    within = lambda i: total(F.slice(sizes, number(i) * RUN + 1, i % RUN))
+    return _let(runs, lambda sums: _let(before_runs(sums), lambda before: F.transform(sizes, lambda _, i: F.get(before, number(i)) + within(i))))
+
+
 def _spans(rule: Rule) -> Column:
     """Matches in order, as kind, start and end in characters; start is the length of all that lies before."""
     pattern = F.lit(rule.pattern)
@@ -103,13 +120,15 @@ def _spans(rule: Rule) -> Column:
         F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.group)), lambda m: F.length(m)).alias("counted"),
     )
 
-    def place(all_: Column) -> Column:
-        before = lambda i: F.aggregate(F.slice(all_, 1, i), F.lit(0).cast("long"), lambda a, x: a + x["gap"] + x["size"])
-        start = lambda x, i: before(i) + x["gap"]
-        spans = F.transform(all_, lambda x, i: F.when(x["counted"] >= rule.least, F.struct(F.lit(rule.kind).alias("kind"), start(x, i).alias("start"), (start(x, i) + x["size"]).alias("end"))))
-        return F.array_compact(spans)
+    def place(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda x: (x["gap"] + F.coalesce(x["size"], F.lit(0))).cast("long"))
+        placed = F.zip_with(matches, _let(lengths, _sums_before), lambda x, before: F.when(
+            x["counted"] >= rule.least,
+            F.struct(F.lit(rule.kind).alias("kind"), (before + x["gap"]).alias("start"), (before + x["gap"] + x["size"]).alias("end")),
+        ))
+        return F.array_compact(placed)
 
-    return F.get(F.transform(F.array(found), place), F.lit(0))
+    return _let(found, place)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,7 +136,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_col:
 
     Matches of a rule are the leftmost ones that do not overlap; too short ones
     are dropped and not tried again from within. Null and empty texts have no
-    spans. Repeated rows and null ids each keep their row. Other columns are ignored.
+    spans. Repeated rows and null ids each keep their row. Other columns are ignored, and no documents give no rows.
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     trigrams = sorted({t for clauses in queries.values() for c in clauses for t in c})
