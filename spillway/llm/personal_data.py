@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spillway.llm.wordarrays import Words, find_words, mix, text_chunks
 
@@ -273,11 +274,12 @@ def train(rows: tuple[tuple[str, tuple[str, ...]], ...] | None = None, steps: in
 _DIGITS = {"phone": (7, 15), "card": (12, 19), "ip": (4, 12), "email": (0, 99)}
 
 
-def _added(text: str, raw: bytes, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+def _added(text: str, raw: np.ndarray, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     """Spans of the random field, given in bytes, that are plausible for their kind."""
+    # in UTF-8 every byte begins a character unless its two highest bits are 10
+    characters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     for kind, a, b in spans:
-        start = len(raw[:a].decode("utf-8", "replace"))
-        end = start + len(raw[a:b].decode("utf-8", "replace"))
+        start, end = int(characters[a]), int(characters[b])
         while start < end and not (text[start].isalnum() or text[start] in "(+"):
             start += 1
         while end > start and not text[end - 1].isalnum():
@@ -288,70 +290,76 @@ def _added(text: str, raw: bytes, spans: list[tuple[str, int, int]]) -> Iterator
             yield kind, start, end
 
 
+def text_spans(column: pa.Array, field: ShapeField) -> Iterator[tuple[str | None, list[tuple[int, int, str, int, bool]]]]:
+    """Each text with its spans (start, place of the kind, kind, end, found by a pattern) in order."""
+    names = ("", *KINDS)
+    for row, upto, data, offsets in text_chunks(column):
+        words = find_words(data, offsets)
+        labels = field.decode(words)
+        hit = np.flatnonzero(labels)
+        extra: dict[int, list] = {}
+        for i, doc in zip(hit.tolist(), words.text_of_word()[hit].tolist()):
+            spans = extra.setdefault(doc, [])
+            a, b, kind = int(words.start[i] - offsets[doc]), int(words.end[i] - offsets[doc]), names[labels[i]]
+            if spans and spans[-1][3] == i - 1 and spans[-1][0] == kind:
+                spans[-1] = (kind, spans[-1][1], b, i)
+            else:
+                spans.append((kind, a, b, i))
+        for doc, text in enumerate(column.slice(row, upto - row).to_pylist()):
+            fixed = pattern_spans(text or "")
+            found = [(a, KINDS.index(k), k, b, True) for k, a, b in fixed]
+            if doc in extra:
+                starts, reach = [a for _, a, _ in fixed], [0, *accumulate((b for _, _, b in fixed), max)]
+                for k, a, b in _added(text, data[offsets[doc] : offsets[doc + 1]], [s[:3] for s in extra[doc]]):
+                    if reach[bisect_left(starts, b)] <= a:  # no pattern that starts before b ends after a
+                        found.append((a, KINDS.index(k), k, b, False))
+            yield text, sorted(found)
+
+
 def find_spans(documents: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), labelled: tuple | None = None) -> DataFrame:
     """The columns `keep` and `spans`: kind, start and end in characters, and whether a fixed pattern found it.
 
     Spans are ordered by start, then kind. Those of the random field never
     overlap one of a pattern. One row per input row; null and empty texts have
-    no spans. `labelled` replaces the built-in training table by rows of (line,
+    no spans, and no documents give no rows. `labelled` replaces the built-in training table by rows of (line,
     labels of its words). Columns not kept are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(train(labelled))
-    names = ("", *KINDS)
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
         for batch in batches:
-            column, out = batch.column("_text"), []
-            for row, upto, data, offsets in text_chunks(column):
-                words = find_words(data, offsets)
-                labels = field.decode(words)
-                hit = np.flatnonzero(labels)
-                of = words.text_of_word()[hit]
-                texts = column.slice(row, upto - row).to_pylist()
-                extra: dict[int, list] = {}
-                for i, doc in zip(hit.tolist(), of.tolist()):
-                    spans = extra.setdefault(doc, [])
-                    a, b, kind = int(words.start[i] - offsets[doc]), int(words.end[i] - offsets[doc]), names[labels[i]]
-                    if spans and spans[-1][3] == i - 1 and spans[-1][0] == kind:
-                        spans[-1] = (kind, spans[-1][1], b, i)
-                    else:
-                        spans.append((kind, a, b, i))
-                for doc, text in enumerate(texts):
-                    fixed = pattern_spans(text or "")
-                    found = [(a, KINDS.index(k), k, b, True) for k, a, b in fixed]
-                    if doc in extra:
-                        raw = data[offsets[doc] : offsets[doc + 1]].tobytes()
-                        for k, a, b in _added(text, raw, [s[:3] for s in extra[doc]]):
-                            if not any(a < y and x < b for _, x, y in fixed):
-                                found.append((a, KINDS.index(k), k, b, False))
-                    out.append([{"kind": k, "start": a, "end": b, "pattern": p} for a, _, k, b, p in sorted(found)])
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("pattern", pa.bool_())]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), column, pa.array(out, kind)], [*keep, "_text", "spans"])
+            out = [[{"kind": k, "start": a, "end": b, "pattern": p} for a, _, k, b, p in spans] for _, spans in text_spans(batch.column("_text"), shared.value)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(out, kind)], [*keep, "spans"])
 
     kinds = dict(documents.dtypes)
     columns = "".join(f"`{c}` {kinds[c]}, " for c in keep)
     chosen = documents.select(*(documents[c] for c in keep), documents[text_col].cast("string").alias("_text"))
-    return chosen.mapInArrow(run, f"{columns}_text string, spans {SPANS}")
+    return chosen.mapInArrow(run, f"{columns}spans {SPANS}")
 
 
 def redact(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows and columns, with each span of personal data replaced by its kind in angle brackets.
 
     Of overlapping spans the one that starts first is replaced and the others
-    shrink to what is left of them. Null texts stay null.
+    shrink to what is left of them. Null texts stay null, empty ones empty; repeated rows
+    stay, and no documents give no rows. No column is added, so none can clash.
     """
-    others = tuple(c for c in documents.columns if c != text_col)
-    found = find_spans(documents, text_col, others)
-    state = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto")),
-        lambda s, x: F.when(x["end"] <= s["upto"], s).otherwise(
-            F.struct(
-                F.concat(s["text"], F.substr(F.col("_text"), (s["upto"] + 1).cast("int"), F.greatest(x["start"] - s["upto"], F.lit(0)).cast("int")), F.lit("<"), x["kind"], F.lit(">")).alias("text"),
-                x["end"].alias("upto"),
-            )
-        ),
-    )
-    clean = F.when(F.size("spans") == 0, F.col("_text")).otherwise(F.concat(state["text"], F.substr(F.col("_text"), (state["upto"] + 1).cast("int"), F.length("_text"))))
-    return found.withColumn(text_col, clean).select(*documents.columns)
+    shared = documents.sparkSession.sparkContext.broadcast(train(None))
+    place = documents.columns.index(text_col)
+
+    def clean(text: str | None, spans: list) -> str | None:
+        parts, upto = [], 0
+        for start, _, kind, end, _ in spans:
+            if end > upto:
+                parts += [text[upto:start], f"<{kind}>"]
+                upto = end
+        return "".join([*parts, text[upto:]]) if parts else text
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([clean(text, spans) for text, spans in text_spans(batch.column(place), shared.value)], pa.string())
+            yield pa.RecordBatch.from_arrays([texts if n == place else column for n, column in enumerate(batch.columns)], batch.schema.names)
+
+    whole = documents.withColumn(text_col, documents[text_col].cast("string"))
+    return whole.mapInArrow(run, whole.schema)

@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,10 +122,27 @@ def test_personal_data_patterns_and_redaction(spark):
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans if s.pattern] for r in personal_data.find_spans(docs).collect()}
     assert spans == {0: [("email", "a.b@x.example.com"), ("ip", "10.0.0.1")], 1: [("card", "4111 1111 1111 1111")], 2: [("phone", "+1 (555) 555-0100")], 3: [], 4: [], 5: []}
-    clean = {r.doc_id: r.text for r in personal_data.redact(docs.withColumnRenamed("spans", "other")).collect()}
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
     assert clean[0] == "mail <email>, 1.2.3.400 or <ip>" and clean[2] == "<phone> é +12" and clean[3] is None and clean[5] == texts[5]
 
 
+def test_work_follows_the_number_of_spans(spark):
+    """Made-up lists of numbers and checksums: every one is found and replaced where it stands, twice as many in about twice the time."""
+    field, seconds = personal_data.train(), []
+    for n in (8_000, 16_000):
+        text = "é " + " ".join(f"call 555-{i % 1000:03}-{i % 10000:04} please" for i in range(n))
+        begin = time.perf_counter()
+        (_, spans), = personal_data.text_spans(pa.array([text]), field)
+        seconds.append(time.perf_counter() - begin)
+        assert [text[a:b] for a, _, k, b, _ in spans if k == "phone"] == re.findall(r"555-\S+", text)
+    assert seconds[1] < 4 * seconds[0]
+    sums = ["é" * (i % 3) + f" {i:032x}" for i in range(8_000)]
+    text = "".join(sums)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = secret_scan.find_secrets(docs).first().spans
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer("[0-9a-f]{32,}", text)]
+
+
 def test_random_field_finds_other_spellings():
     field = personal_data.train()
     lines = personal_data.labelled_lines(2, seed=99)
@@ -271,6 +290,18 @@ def test_language_model_beats_unigrams(docs, rows):
             assert r.score < 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><body><article><h1>Tide</h1><p>The river rose by two metres in the night.</p></article>", "Tide\nThe river rose by two metres in the night."),
+    ("<head><title>T</title><article><p>The river rose, and the gate was shut.</p></article>", "The river rose, and the gate was shut."),
+    ('<body><article><svg class="i"/><p>The river rose, and the gate was shut.</p></article>', "The river rose, and the gate was shut."),
+    ('<article><p><svg><path d="M0"/><g/></svg>The river rose, and the gate was shut.</p></article>', "The river rose, and the gate was shut."),
+    ("<article><p>The river rose in the night.<p>It fell again by noon.<ul><li>First the gate<li>then the weir</ul></article>", "The river rose in the night.\nIt fell again by noon.\nFirst the gate\nthen the weir"),
+    ("<article><p>Levels of the river, in metres.<table><tr><td>north gate<td>two<tr><td>south gate<td>three</table></article>", "Levels of the river, in metres.\nnorth gate\ntwo\nsouth gate\nthree"),
+])
+def test_main_text_with_omitted_end_tags(html, text):
+    assert page_text.trained().texts([html]) == [text]
+
+
 def test_main_text_of_pages(spark):
     pages = [
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>Tide &amp; flow</h1><p>First  line\nhere.<p>Second <b>line</b>.</article><footer>&copy; x</footer></body></html>',
