@@ -120,7 +120,8 @@ def draw(weighted: DataFrame, percent: int = 5, least_words: int = 20, seed: str
     id_text = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     h = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), id_text).cast("binary"), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((h + 0.5) / F.lit(4294967296.0))))
-    scored = weighted.withColumn("score", F.col("weight") + noise).withColumn("_fits", F.col("n_words") >= least_words)
+    # stored before it is dealt out by ranges, for which it is read twice
+    scored = stored(weighted.withColumn("score", F.col("weight") + noise).withColumn("_fits", F.col("n_words") >= least_words), "weighted-documents")
     # rows are dealt to tasks by ranges of the order itself, so a row's rank is its place in its range plus the size of all ranges before
     order = [F.desc("_fits"), F.desc("score"), F.asc_nulls_last(id_col)]
     ranges = stored(scored.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "drawn-documents")
