@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.llm.tables import whole_text
+from spillway.llm.tables import stored, whole_text
 from spillway.llm.wordarrays import Words, find_words, text_chunks
 
 # Lengths in bytes of the word beginnings that count as terms of their own.
@@ -125,7 +125,7 @@ def fit(
 ) -> ToxicityModel:
     """Fit on a bounded sample: at most `examples_per_label` labelled documents of each label, chosen by a hash of the id.
 
-    Labels other than 0 and 1 and repeated labelled texts are left out. A term
+    Labels other than 0 and 1 are left out. Equal labelled texts are one example, toxic if any of them is. A term
     is chosen when toxic examples hold it far more often than others do (a
     chi-square of 20 or more); the `max_terms` strongest stay.
     """
@@ -135,7 +135,8 @@ def fit(
     by_hash = [F.xxhash64("example"), F.col("example")]
     sample = marked.where("toxic = 1").orderBy(*by_hash).limit(examples_per_label).unionByName(marked.where("toxic = 0").orderBy(*by_hash).limit(examples_per_label))
     texts = documents.select(documents[id_col].alias("example"), whole_text(documents, text_col).alias("text"))
-    rows = texts.join(F.broadcast(sample), "example").dropDuplicates(["text"])
+    alike = texts.join(F.broadcast(sample), "example").groupBy("text").agg(F.max(F.struct("toxic", "example")).alias("kept"))
+    rows = stored(alike.select("kept.example", "kept.toxic", "text"), "toxicity-examples")
 
     def term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
