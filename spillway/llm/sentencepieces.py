@@ -29,10 +29,10 @@ _SEPARATOR = 0
 _UNKNOWN = 1
 # Bytes of text that are encoded together.
 INDEXED_BYTES = 2_000_000
-# Distinct units in one suffix array; their edges take about 100 MB.
-INDEXED_UNITS = 25_000
+# Distinct units in one suffix array; their edges take about 40 MB.
+INDEXED_UNITS = 10_000
 # Distinct units whose encodings a worker remembers before it starts anew.
-REMEMBERED_UNITS = 250_000
+REMEMBERED_UNITS = 120_000
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
