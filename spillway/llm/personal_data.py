@@ -31,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PART = 4096
+# Bytes of text, and rows, that are worked on at once; a word takes about 300 bytes meanwhile.
+CHUNK_BYTES = 250_000
+CHUNK_ROWS = 2_000
 
 
 def _luhn(digits: str) -> bool:
@@ -293,7 +296,7 @@ def _added(text: str, raw: np.ndarray, spans: list[tuple[str, int, int]]) -> Ite
 def text_spans(column: pa.Array, field: ShapeField) -> Iterator[tuple[str | None, list[tuple[int, int, str, int, bool]]]]:
     """Each text with its spans (start, place of the kind, kind, end, found by a pattern) in order."""
     names = ("", *KINDS)
-    for row, upto, data, offsets in text_chunks(column):
+    for row, upto, data, offsets in text_chunks(column, CHUNK_BYTES):
         words = find_words(data, offsets)
         labels = field.decode(words)
         hit = np.flatnonzero(labels)
@@ -357,7 +360,7 @@ def redact(documents: DataFrame, text_col: str = "text") -> DataFrame:
         return "".join([*parts, text[upto:]]) if parts else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole_batch.slice(at, CHUNK_ROWS) for whole_batch in batches for at in range(0, len(whole_batch), CHUNK_ROWS)):
             texts = pa.array([clean(text, spans) for text, spans in text_spans(batch.column(place), shared.value)], pa.string())
             yield pa.RecordBatch.from_arrays([texts if n == place else column for n, column in enumerate(batch.columns)], batch.schema.names)
 

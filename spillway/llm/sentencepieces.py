@@ -28,7 +28,7 @@ _BETWEEN = "\ud800"
 _SEPARATOR = 0
 _UNKNOWN = 1
 # Bytes of text that are encoded together.
-INDEXED_BYTES = 2_000_000
+INDEXED_BYTES = 500_000
 # Distinct units in one suffix array; their edges take about 40 MB.
 INDEXED_UNITS = 10_000
 # Distinct units whose encodings a worker remembers before it starts anew.

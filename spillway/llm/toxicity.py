@@ -23,6 +23,8 @@ from spillway.llm.wordarrays import Words, find_words, text_chunks
 # Lengths in bytes of the word beginnings that count as terms of their own.
 STEMS = (4, 5, 6)
 BLOCK = 32
+# Bytes of text whose terms are looked up at once.
+CHUNK_BYTES = 500_000
 # Weight of the words that are no terms, against that of a term: enough to tell a passing mention from abuse.
 OTHER_WORDS = 0.3
 
@@ -41,7 +43,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
     """Unit TF-IDF vectors per text, as (term numbers, weights). `terms` is sorted; the last number is all other words."""
-    for _, _, data, offsets in text_chunks(texts):
+    for _, _, data, offsets in text_chunks(texts, CHUNK_BYTES):
         words = find_words(data, offsets)
         text, term = _terms(words)
         at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
