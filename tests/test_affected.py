@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
-from test_network_random import N, forest, random_forest, walk
+from test_network_random import N, forest, walk
 
 from spillway.operators import affected as af
 
