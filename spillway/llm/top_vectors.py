@@ -21,6 +21,8 @@ from spillway.llm.tables import stored
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 2_048
 _FIRST_DEPTH = 32
+# Queries scored together, which bounds the scores held at once.
+_TOGETHER = 256
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -38,9 +40,10 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query number, ids, scores) of each query's k best vectors, those with the query's own id left out.
 
-    The lists are read to doubling depths. Queries that a depth does not settle
-    go on together; once the lists below hold no more than has been read, the
-    rest of the block is scored in one product.
+    The lists are read from both ends to doubling depths. A vector is scored when it is
+    first met, for all queries still open. A query ends when its k-th score
+    is above its bound, the best score that the unread middle of the lists allows, or when
+    no vector is left unmet.
     """
     n, width = vectors.shape
     # products of integers are exact in floating point while they stay below the length of its fraction
@@ -50,31 +53,36 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own:
         vectors, queries = vectors.astype(kind), queries.astype(kind)
     else:
         vectors, queries = vectors.astype(np.int64).astype(object), queries.astype(np.int64).astype(object)
-    lists = np.argsort(vectors.astype(np.float64), axis=0, kind="stable")
-    open_, depth = np.arange(len(queries)), _FIRST_DEPTH
-    while len(open_) and depth * width < n // 2:
-        top, bottom = vectors[lists[n - depth], np.arange(width)], vectors[lists[depth - 1], np.arange(width)]
-        bounds = np.where(queries[open_] > 0, queries[open_] * top, queries[open_] * bottom).sum(1)
-        left = []
-        for q, bound in zip(open_, bounds):
-            up = queries[q] > 0
-            seen = np.unique(np.concatenate([lists[n - depth :, up].ravel(), lists[:depth, ~up].ravel()]))
-            seen = seen[ids[seen] != own[q]]
-            scores = vectors[seen] @ queries[q]
-            if len(scores) >= k and np.partition(scores, -k)[-k] > bound:
-                best = _best(scores, ids[seen], k)
-                yield int(q), ids[seen[best]], scores[best]
-            else:
-                left.append(q)
-        # a depth that settled few queries predicts that the next will read most of the block
-        depth = depth * 2 if len(left) < 0.9 * len(open_) else n
-        open_ = np.array(left, np.int64)
-    for at in range(0, len(open_), 256):
-        some = open_[at : at + 256]
-        for q, scores in zip(some, queries[some] @ vectors.T):
-            others = ids != own[q]
-            best = _best(scores[others], ids[others], k)
-            yield int(q), ids[others][best], scores[others][best]
+    # sorted by the components themselves: a float copy of large integers could misplace them
+    lists = np.argsort(vectors, axis=0, kind="stable")
+    met_at = np.full(n, n)
+    ends = np.minimum(np.arange(n), np.arange(n)[::-1])
+    for column in lists.T:
+        met_at[column] = np.minimum(met_at[column], ends)
+    order = np.argsort(met_at, kind="stable")
+    met_at = met_at[order]
+    for start in range(0, len(queries), _TOGETHER):
+        open_ = np.arange(start, min(start + _TOGETHER, len(queries)))
+        found = {int(q): (np.zeros(0, vectors.dtype), np.zeros(0, ids.dtype)) for q in open_}
+        depth, read = _FIRST_DEPTH, 0
+        while len(open_):
+            upto = int(np.searchsorted(met_at, depth)) if width else n
+            new = order[read:upto]
+            if upto < n:
+                top, bottom = vectors[lists[n - depth], np.arange(width)], vectors[lists[depth - 1], np.arange(width)]
+                bounds = np.where(queries[open_] > 0, queries[open_] * top, queries[open_] * bottom).sum(1)
+            left = []
+            for at, (q, scores) in enumerate(zip(open_.tolist(), queries[open_] @ vectors[new].T)):
+                others = ids[new] != own[q]
+                scores, near = np.concatenate([found[q][0], scores[others]]), np.concatenate([found[q][1], ids[new][others]])
+                best = _best(scores, near, k)
+                scores, near = scores[best], near[best]
+                if upto == n or (len(best) == k and scores[-1] > bounds[at]):
+                    yield q, near, scores
+                else:
+                    found[q] = scores, near
+                    left.append(q)
+            open_, depth, read = np.array(left, np.int64), depth * 2, upto
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:

@@ -272,6 +272,19 @@ def test_top_matches_equal_brute_force(spark):
     assert top_vectors.top_matches(docs.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n, width, k, size", [(300, 8, 5, 64), (2_000, 3, 20, 3), (1, 4, 5, 64), (700, 16, 20, 2**28), (50, 5, 60, 2**29), (900, 1, 20, 64)])
+def test_lists_of_one_block_give_the_best_vectors(n, width, k, size):
+    """Few distinct components make many ties; large ones exceed what floating point holds exactly."""
+    rng = np.random.default_rng(n)
+    vectors, ids = np.floor(rng.normal(size=(n, width)) * size).astype(np.int64), rng.permutation(n)
+    asked = np.arange(0, n, 7)
+    got = {q: (near.tolist(), [int(s) for s in scores]) for q, near, scores in top_vectors.search_block(vectors, ids, vectors[asked], ids[asked], k)}
+    assert sorted(got) == list(range(len(asked)))
+    for q, row in enumerate(asked):
+        best = sorted((-int(vectors[i] @ vectors[row]), int(ids[i])) for i in range(n) if i != row)[:k]
+        assert got[q] == ([i for _, i in best], [-s for s, _ in best])
+
+
 def test_language_model_beats_unigrams(docs, rows):
     got = language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(got) == len(rows)
