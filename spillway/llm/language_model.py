@@ -6,10 +6,14 @@ size, and a second softmax tells them apart. All other words fall into classes b
 their last two bytes; within such a class a word has its smoothed share of the
 corpus counts, so every word ever seen, and any unseen one, has a probability.
 Features are the tokens one, two and three places back and the last two
-together, hashed into weight tables of fixed size.
+together, hashed into weight tables.
 
-Training is distributed: in each round every partition follows the gradient over its
-own texts from the same starting weights, and the results are averaged.
+The number of common words and of table rows grows with the fourth root of the training
+tokens, so the tables grow with their square root: 5 MB for 17 million tokens, 30 MB for 6 billion.
+
+Training is distributed: in each round the tasks add up the gradient over their texts
+at the same weights, and one step follows the sum. How the texts are split into
+files or tasks therefore makes no difference.
 """
 
 from __future__ import annotations
@@ -25,14 +29,16 @@ from pyspark.sql import functions as F
 from spillway.llm.tables import stored, whole_text
 from spillway.llm.wordarrays import find_words, text_chunks
 
-COMMON_CLASSES = 16
 CLASS_WORDS = 64
 RARE_CLASSES = 32
-CLASSES = COMMON_CLASSES + RARE_CLASSES
-COMMON = COMMON_CLASSES * CLASS_WORDS
-# Rows of the weight tables: four features for classes, three for words within a class.
-CLASS_ROWS = 2048
+# Rows per feature in the table that tells apart the words of a class.
 WORD_ROWS = 256
+# Rank of a word that is not one of the common ones.
+RARE = np.iinfo(np.int64).max
+# Cells of a gradient that are added up together (1 MB), and tasks whose cells are added up first.
+PIECE, SUMMED_TASKS = 262_144, 64
+# A context met less often than this moves its weights by less than its error.
+_DOUBT = 20.0
 # Counts of this many tokens go to every worker (4 MB); those of rarer tokens are joined.
 NEAR_COUNTS = 262_144
 BATCH = 16_384
@@ -62,7 +68,8 @@ class Vocabulary:
 
     tokens: np.ndarray
     counts: np.ndarray
-    rank: np.ndarray  # place among the commonest, COMMON if not one of them
+    rank: np.ndarray  # place among the common words, RARE if not one of them
+    common_classes: int
     total: int
     distinct: int
     rare_mass: np.ndarray  # per rare class: its words' counts, their number, and one
@@ -70,22 +77,41 @@ class Vocabulary:
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count (0 if not here) and rank of each token."""
         if not len(self.tokens):
-            return np.zeros(len(tokens), np.int64), np.full(len(tokens), COMMON)
+            return np.zeros(len(tokens), np.int64), np.full(len(tokens), RARE)
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         same = self.tokens[at] == tokens
-        return np.where(same, self.counts[at], 0), np.where(same, self.rank[at], COMMON)
+        return np.where(same, self.counts[at], 0), np.where(same, self.rank[at], RARE)
 
 
 class Weights:
-    """The two weight tables and their starting points."""
+    """The two weight tables and their starting points, the logarithms of the words' own shares."""
 
-    def __init__(self, class_bias: np.ndarray, word_bias: np.ndarray):
+    def __init__(self, class_bias: np.ndarray, word_bias: np.ndarray, class_rows: int):
         self.class_bias, self.word_bias = class_bias.astype(np.float32), word_bias.astype(np.float32)
-        self.by_class = np.zeros((4 * CLASS_ROWS, CLASSES), np.float32)
-        self.by_word = np.zeros((3 * WORD_ROWS, COMMON_CLASSES, CLASS_WORDS), np.float32)
+        self.by_class = np.zeros((4 * class_rows, len(class_bias)), np.float32)
+        self.by_word = np.zeros((3 * WORD_ROWS, *word_bias.shape), np.float32)
+
+    def step(self, slope: Slope, rate: float) -> Weights:
+        """New weights, each moved by its summed error over the times it was expected to count, and by 1 at most."""
+        new = Weights(self.class_bias, self.word_bias, len(self.by_class) // 4)
+        for name, bias in (("by_class", self.class_bias), ("by_word", self.word_bias)):
+            error, met = getattr(slope, name), getattr(slope, f"{name}_met")
+            expected = met[..., None] * _soft(np.atleast_2d(bias.astype(np.float64)))
+            setattr(new, name, getattr(self, name) + np.clip(rate * error / (expected + _DOUBT), -1, 1).astype(np.float32))
+        return new
+
+
+class Slope:
+    """Summed errors per weight, and how often each table row was met, as views of one array."""
 
+    def __init__(self, w: Weights, cells: np.ndarray | None = None):
+        shapes = [w.by_class.shape, w.by_word.shape, w.by_class.shape[:-1], w.by_word.shape[:-1]]
+        ends = np.cumsum([np.prod(shape, dtype=np.int64) for shape in shapes])
+        self.cells = np.zeros(ends[-1]) if cells is None else cells
+        self.by_class, self.by_word, self.by_class_met, self.by_word_met = (part.reshape(shape) for part, shape in zip(np.split(self.cells, ends[:-1]), shapes))
 
-def _features(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _features(tokens: np.ndarray, first: np.ndarray, class_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of every token's context, one column per feature."""
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
     back = []
@@ -94,9 +120,11 @@ def _features(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
         t[k:] = np.where(place[k:] >= k, tokens[:-k], END)
         back.append(t)
     back.append(back[0] * np.uint64(3) + back[1])
-    for_class = np.stack([(t * m >> np.uint64(53)).astype(np.int32) + n * CLASS_ROWS for n, (t, m) in enumerate(zip(back, _MULTIPLIERS))], 1)
-    for_word = np.stack([(t * m >> np.uint64(56)).astype(np.int32) + n * WORD_ROWS for n, (t, m) in enumerate(zip(back[:3], _MULTIPLIERS))], 1)
-    return for_class, for_word
+
+    def rows(contexts: list[np.ndarray], size: int) -> np.ndarray:
+        return np.stack([((t * m >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64) + n * size for n, (t, m) in enumerate(zip(contexts, _MULTIPLIERS))], 1)
+
+    return rows(back, class_rows), rows(back[:3], WORD_ROWS)
 
 
 def _soft(logits: np.ndarray) -> np.ndarray:
@@ -111,7 +139,7 @@ def _chances(w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.n
     logits = np.repeat(w.class_bias[None], len(outcome), 0)
     for column in rows[0].T:
         logits += w.by_class[column]
-    common = np.flatnonzero(rank < COMMON)
+    common = np.flatnonzero(rank < RARE)
     group = outcome[common]
     inner = w.word_bias[group].copy()
     for column in rows[1].T:
@@ -119,27 +147,27 @@ def _chances(w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.n
     return _soft(logits), _soft(inner) if len(common) else inner, common
 
 
-def _descend(table: np.ndarray, rows: np.ndarray, error: np.ndarray, rate: float) -> None:
-    """Move each table row by its mean error; rows met a few times only move less."""
-    width = table.shape[1]
-    cells = (rows.astype(np.int64) * width)[:, None] + np.arange(width)
-    total = np.bincount(cells.ravel(), error.ravel(), table.size).reshape(table.shape)
-    met = np.bincount(rows, minlength=len(table))
-    table += rate * total / (met + 20.0)[:, None]
+def _add_rows(table: np.ndarray, met: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
+    """Add each row of `error` to the table row of its context."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    cut = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    table[rows[cut]] += np.add.reduceat(error[order], cut, 0)
+    met[rows[cut]] += np.diff(cut, append=len(rows))
 
 
-def _learn(w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.ndarray, np.ndarray], rate: float) -> None:
+def _add_errors(slope: Slope, w: Weights, outcome: np.ndarray, rank: np.ndarray, rows: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add what happened less what the model expected, for every feature of every token."""
     classes, inner, common = _chances(w, outcome, rank, rows)
     classes *= -1
     classes[np.arange(len(outcome)), outcome] += 1
-    for n, column in enumerate(rows[0].T):
-        _descend(w.by_class[n * CLASS_ROWS : (n + 1) * CLASS_ROWS], column - n * CLASS_ROWS, classes, rate)
+    for column in rows[0].T:
+        _add_rows(slope.by_class, slope.by_class_met, column, classes)
     if len(common):
         inner *= -1
         inner[np.arange(len(common)), rank[common] % CLASS_WORDS] += 1
-        for n, column in enumerate(rows[1].T):
-            table = w.by_word[n * WORD_ROWS : (n + 1) * WORD_ROWS].reshape(-1, CLASS_WORDS)
-            _descend(table, (column[common] - n * WORD_ROWS) * COMMON_CLASSES + outcome[common], inner, rate)
+        for column in rows[1].T:
+            _add_rows(slope.by_word.reshape(-1, CLASS_WORDS), slope.by_word_met.reshape(-1), column[common] * len(w.word_bias) + outcome[common], inner)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -176,78 +204,76 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, Weights]:
     top = counts.orderBy(F.desc("n"), "token").limit(NEAR_COUNTS).toArrow()
     token, n = top.column("token").to_numpy().view(np.uint64), top.column("n").to_numpy()
     suffix = top.column("suffix").to_numpy()
-    best = np.lexsort((token, -n))
-    rank = np.full(len(token), COMMON)
-    rank[best[:COMMON]] = np.arange(min(COMMON, len(best)))
     mass, size = np.zeros(RARE_CLASSES), np.zeros(RARE_CLASSES)
     total = distinct = 0
     for r in counts.groupBy("suffix").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         mass[r["suffix"]], size[r["suffix"]] = r["n"], r["v"]
         total, distinct = total + r["n"], distinct + r["v"]
-    common = rank < COMMON
-    np.subtract.at(mass, suffix[common], n[common])
-    np.subtract.at(size, suffix[common], 1)
-    by_rank = np.zeros(COMMON)
-    by_rank[rank[common]] = n[common]
-    words = by_rank.reshape(COMMON_CLASSES, CLASS_WORDS)
+    common_classes, class_rows = max(4, round(total**0.25 / 4)), max(256, round(total**0.25 * 32))
+    best = np.lexsort((token, -n))[: common_classes * CLASS_WORDS]
+    rank = np.full(len(token), RARE)
+    rank[best] = np.arange(len(best))
+    np.subtract.at(mass, suffix[best], n[best])
+    np.subtract.at(size, suffix[best], 1)
+    words = np.zeros(common_classes * CLASS_WORDS)
+    words[: len(best)] = n[best]
+    words = words.reshape(common_classes, CLASS_WORDS)
     order = np.argsort(token)
-    vocabulary = Vocabulary(token[order], n[order], rank[order], total, distinct, mass + size + 1)
+    vocabulary = Vocabulary(token[order], n[order], rank[order], common_classes, total, distinct, mass + size + 1)
     # places without a word get no chance worth mentioning
-    return vocabulary, Weights(np.log(np.concatenate([words.sum(1) + 1e-9, mass + size + 1])), np.log(words + 1e-9))
+    return vocabulary, Weights(np.log(np.concatenate([words.sum(1) + 1e-9, mass + size + 1])), np.log(words + 1e-9), class_rows)
 
 
-def _encoded(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple:
+def _encoded(vocabulary: Vocabulary, w: Weights, data: np.ndarray, offsets: np.ndarray) -> tuple:
     tokens, suffix, first = _tokens(data, offsets)
     counts, rank = vocabulary.look_up(tokens)
-    outcome = np.where(rank < COMMON, rank // CLASS_WORDS, COMMON_CLASSES + suffix)
-    return tokens, suffix, first, counts, rank, outcome
+    outcome = np.where(rank < RARE, rank // CLASS_WORDS, vocabulary.common_classes + suffix)
+    return tokens, suffix, first, counts, rank, outcome, _features(tokens, first, len(w.by_class) // 4)
+
+
+def _summed(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Add up the cells of equal pieces, one row at a time."""
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for cells in batch.column("cells"):
+                total = total + np.frombuffer(cells.as_buffer(), np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array([k.as_py()]) for k in key] + [pa.array([total.astype(np.float32).tobytes()])], [*keys, "cells"])
+
+    return pieces.groupBy(*keys).applyInArrow(add, ", ".join(f"{k} long" for k in keys) + ", cells binary")
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, rounds: int = 3, rate: float = 0.5) -> Weights:
-    """Each round follows the gradient over its own share of the texts; after the last one all have been read once.
+    """One gradient step per round over its own share of the texts; after the last one all have been read once.
 
-    The share of a text is set by the hash in column `part`. Tables have a
-    fixed size, so what a partition sends back does not grow with the corpus.
+    The share of a text is set by the hash in column `part`. A task reads at least as
+    many tokens as it sends back cells, so the gradients shuffled stay below the size of the texts.
     """
     context = texts.sparkSession.sparkContext
     known = context.broadcast(vocabulary)
+    tasks = max(context.defaultParallelism, vocabulary.total // (rounds * (weights.by_class.size + weights.by_word.size)))
     for n in range(rounds):
         start = context.broadcast(weights)
 
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            w = start.value
-            w.by_class, w.by_word = w.by_class.copy(), w.by_word.copy()
-            read = 0
+        def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            w, slope = start.value, None
             for batch in batches:
                 for _, _, data, offsets in text_chunks(batch.column("text")):
-                    tokens, _, first, _, rank, outcome = _encoded(known.value, data, offsets)
-                    rows = _features(tokens, first)
+                    tokens, _, _, _, rank, outcome, rows = _encoded(known.value, w, data, offsets)
+                    slope = slope or Slope(w)
                     for at in range(0, len(tokens), BATCH):
                         some = slice(at, at + BATCH)
-                        _learn(w, outcome[some], rank[some], (rows[0][some], rows[1][some]), rate)
-                    read += len(tokens)
-            if read:
-                for number, table in enumerate((w.by_class, w.by_word)):
-                    flat = table.reshape(-1)
-                    for piece, values in enumerate(np.array_split(flat, 8)):
-                        yield pa.RecordBatch.from_arrays([pa.array([number * 8 + piece]), pa.array([float(read)]), pa.array([(values * np.float32(read)).tobytes()])], ["piece", "read", "moved"])
-
-        def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, read = None, 0.0
-            for batch in batches:
-                for moved, n_read in zip(batch.column("moved"), batch.column("read").to_pylist()):
-                    values = np.frombuffer(moved.as_buffer(), np.float32)
-                    total = values.astype(np.float64) if total is None else total + values
-                    read += n_read
-            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([(total / read).astype(np.float32).tobytes()])], ["piece", "mean"])
-
-        moved = texts.where(F.pmod("part", F.lit(rounds)) == n).select("text").mapInArrow(follow, "piece long, read double, moved binary")
-        pieces = {r["piece"]: r["mean"] for r in moved.groupBy("piece").applyInArrow(average, "piece long, mean binary").collect()}
+                        _add_errors(slope, w, outcome[some], rank[some], (rows[0][some], rows[1][some]))
+            for piece, at in enumerate(range(0, len(slope.cells), PIECE) if slope else ()):
+                yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([slope.cells[at : at + PIECE].astype(np.float32).tobytes()])], ["piece", "cells"])
+
+        share = texts.where(F.pmod("part", F.lit(rounds)) == n).select("text").coalesce(tasks)
+        sent = share.mapInArrow(slopes, "piece long, cells binary").withColumn("tasks", F.floor(F.spark_partition_id() / SUMMED_TASKS))
+        pieces = {r["piece"]: r["cells"] for r in _summed(_summed(sent, "piece", "tasks"), "piece").collect()}
         if pieces:
-            new = Weights(weights.class_bias, weights.word_bias)
-            flat = [np.concatenate([np.frombuffer(pieces[t * 8 + i], np.float32) for i in range(8)]) for t in range(2)]
-            new.by_class, new.by_word = flat[0].reshape(weights.by_class.shape), flat[1].reshape(weights.by_word.shape)
-            weights = new
+            cells = np.concatenate([np.frombuffer(pieces[p], np.float32) for p in sorted(pieces)])
+            weights = weights.step(Slope(weights, cells), rate)
         start.unpersist()
     return weights
 
@@ -275,8 +301,7 @@ def score_texts(documents: DataFrame, is_training: Column, id_col: str = "doc_id
         v, w = known.value, model.value
         for batch in batches:
             for row, upto, data, offsets in text_chunks(batch.column("text")):
-                tokens, suffix, first, counts, rank, outcome = _encoded(v, data, offsets)
-                rows = _features(tokens, first)
+                tokens, suffix, first, counts, rank, outcome, rows = _encoded(v, w, data, offsets)
                 log_p = np.zeros(len(tokens))
                 for at in range(0, len(tokens), BATCH):
                     some = slice(at, at + BATCH)
@@ -284,7 +309,7 @@ def score_texts(documents: DataFrame, is_training: Column, id_col: str = "doc_id
                     p = classes[np.arange(len(classes)), outcome[some]].astype(np.float64)
                     p[common] *= inner[np.arange(len(common)), rank[some][common] % CLASS_WORDS]
                     log_p[some] = np.log10(np.maximum(p, 1e-30))
-                rare = rank == COMMON
+                rare = rank == RARE
                 log_p[rare] -= np.log10(v.rare_mass[suffix[rare]])
                 seen = np.log10(counts + 1.0)
                 log_p[rare] += seen[rare]

@@ -285,7 +285,7 @@ def test_lists_of_one_block_give_the_best_vectors(n, width, k, size):
         assert got[q] == ([i for _, i in best], [-s for s, _ in best])
 
 
-def test_language_model_beats_unigrams(docs, rows):
+def test_language_model_counts_equal_brute_force(docs, nothing, rows):
     got = language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(got) == len(rows)
     counts, total = {}, 0
@@ -301,6 +301,28 @@ def test_language_model_beats_unigrams(docs, rows):
             base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in words)
             assert r.base_score == pytest.approx(base) and r.n_known == sum(w in counts for w in words) and r.train_tokens == total
             assert r.score < 0
+    assert language_model.score_texts(nothing, F.lit(True)).count() == 0
+
+
+def test_language_model_learns_word_order_however_texts_are_split(spark):
+    """In this made-up language two words may follow each word, so order tells much that counts don't."""
+    rng = random.Random(6)
+    follow = {w: rng.sample(WORDS, 2) for w in WORDS}
+
+    def text():
+        words = [rng.choice(WORDS)]
+        while len(words) < 100:
+            words.append(rng.choice(follow[words[-1]]))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(600)], "doc_id long, text string")
+    means = []
+    for parts in (1, 64):
+        got = language_model.score_texts(docs.repartition(parts), F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0")
+        score, base = got.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+        assert score > base + 0.2
+        means.append(score)
+    assert means[0] == pytest.approx(means[1], abs=0.001)
 
 
 @pytest.mark.parametrize("html, text", [
