@@ -30,7 +30,7 @@ from spillway.llm.tables import stored, whole_text
 from spillway.llm.wordarrays import find_words, text_chunks
 
 CLASS_WORDS = 64
-RARE_CLASSES = 32
+RARE_CLASSES = 16
 # Rows per feature in the table that tells apart the words of a class.
 WORD_ROWS = 256
 # Rank of a word that is not one of the common ones.
