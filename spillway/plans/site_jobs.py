@@ -50,16 +50,22 @@ def _maps(inp: Inputs, reaches: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _publish(docs: DataFrame, as_of, out: str) -> None:
-    """Archive first, then replace every other folder by its documents and their marker, and note what was written."""
+def _publish(docs: DataFrame, as_of, out: str, long_documents=None, long_items: DataFrame | None = None) -> None:
+    """Archive first, then replace every other folder by its documents and their marker, and note what was written.
+
+    ``long_documents`` are passed on to ``publish.publish_folders``; ``long_items`` (folder, name, n_items) notes them.
+    """
     docs = materialize(docs)
     pub.publish_files(docs.where(F.col("folder") == ARCHIVE), out)
     latest = docs.where(F.col("folder") != ARCHIVE)
-    markers = latest.select("folder").distinct().select("folder", F.lit(pub.MARKER_SUFFIX).alias("name"), iso_second(ts_lit(as_of)).alias("document"))
-    failed = pub.publish_folders(latest.select("folder", "name", "document").unionByName(markers), out)
+    noted = docs.select("folder", "name", "n_items")
+    if long_items is not None:
+        noted = noted.unionByName(long_items)
+    markers = noted.where(F.col("folder") != ARCHIVE).select("folder").distinct().select("folder", F.lit(pub.MARKER_SUFFIX).alias("name"), iso_second(ts_lit(as_of)).alias("document"))
+    failed = pub.publish_folders(latest.select("folder", "name", "document").unionByName(markers), out, long_documents=long_documents)
     if failed:
         raise pub.PublishError(failed)
-    written = docs.select("folder", "name", "n_items").unionByName(markers.select("folder", "name", F.lit(None).alias("n_items")))
+    written = noted.unionByName(markers.select("folder", "name", F.lit(None).alias("n_items")))
     pub.write_manifest(written.select("folder", "name", F.col("n_items").cast("bigint").alias("n_items"), ts_lit(as_of).alias("as_of")), out, SITE, ["folder", "name"])
 
 
@@ -81,10 +87,9 @@ def refresh_site(spark: SparkSession, root: str, company: str, as_of, out: str)
     clean, unknown = split_alerts(inp.table("edm_alerts").where(F.col("company") == company), materialize)
     unknown.write.mode("overwrite").parquet(f"{out}/quarantine/alerts")
     closed = h.close_open_intervals(h.tagged_periods(h.state_periods(clean, as_of)), as_of)
-    history = history_documents(materialize(closed)).select(
-        F.lit(HISTORY_DATASET).alias("folder"), F.substring_index("path", "/", -1).alias("name"), F.col("n_rows").alias("n_items"), "document"
-    )
-    _publish(_maps(inp, reaches_wgs84(inp, as_of), as_of).unionByName(history), as_of, out)
+    history, listed = history_documents(materialize(closed))
+    items = listed.select(F.lit(HISTORY_DATASET).alias("folder"), F.substring_index("path", "/", -1).alias("name"), F.col("n_rows").alias("n_items"))
+    _publish(_maps(inp, reaches_wgs84(inp, as_of), as_of), as_of, out, history, items)
 
 
 def site_objects(spark: SparkSession, out: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spillway.plans import publish as pub
 from spillway.plans import publish_jobs as pj
@@ -123,3 +124,23 @@ def test_history_export_is_column_oriented(spark, small, tmp_root):
         assert sorted(int(k) for k in doc["StopDateTime"]) == list(range(d.n_rows))
         assert all(doc["StopDateTime"][k] >= doc["StartTime"][k] for k in doc["StartTime"])
     assert _text(tmp_root, "discharges_to_date/timestamp.txt") == "2024-01-30T00:00:00"
+
+
+def test_history_documents_are_written_from_short_lines(spark, tmp_root):
+    """A line holds one column of so many rows at most, so no value ever holds a whole document."""
+    n = 2 * pj.ROWS_PER_LINE + 5
+    start = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 7200)
+    closed = spark.range(n).select(
+        F.lit("discharge").alias("kind"), F.lit("a").alias("company"), (F.col("id") % 3).alias("monitor_id"), F.col("id").alias("start_seq"),
+        start.alias("start_ts"), (start + F.expr("INTERVAL 30 MINUTES")).alias("stop_ts"), F.lit(False).alias("ongoing"), F.lit(30.0).alias("duration_min"),
+    )
+    documents, listed = pj.history_documents(closed)
+    assert pub.publish_folders(_sets(spark, "new", []), tmp_root, long_documents=documents) == {}
+    assert {(r.kind, r.n_rows) for r in listed.collect()} == {("discharge", n), ("offline", 0)}
+    text = _text(tmp_root, "discharges_to_date/up_to_now.json")
+    assert max(line.count(":") for line in text.split("\n")) == pj.ROWS_PER_LINE
+    doc = json.loads(text)
+    assert list(doc) == ["StartTime", "StopDateTime", "Duration", "company", "monitor_id"]
+    order = sorted(range(n), key=lambda i: (i % 3, i))
+    assert doc["StartTime"] == {str(k): (1_700_000_000 + i * 7200) * 1000 for k, i in enumerate(order)}
+    assert json.loads(_text(tmp_root, "discharges_to_date/up_to_now_offline.json"))["Duration"] == {}
