@@ -96,11 +96,10 @@ def site_objects(spark: SparkSession, out: str) -> DataFrame:
     """Every object of a site that is there now: path, as_of of the run that wrote it, number of items, and a marker's text."""
     found = None
     for folder in [*FOLDERS, ARCHIVE]:
-        docs = pub.read_documents(spark, out, folder)
+        docs = pub.list_documents(spark, out, folder)
         found = docs if found is None else found.unionByName(docs)
     noted = pub.read_manifest(spark, out, SITE).select(F.concat_ws("/", "folder", "name").alias("path"), "as_of", "n_items")
-    content = F.when(F.col("path").endswith(pub.MARKER_SUFFIX), F.col("document"))
-    return found.join(noted, "path", "left").select("path", "as_of", "n_items", content.alias("content"))
+    return found.join(noted, "path", "left").select("path", "as_of", "n_items", "content")
 
 
 def one_company_site_refresh(spark: SparkSession, root: str, company: str = "northvale", out_root: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from spillway.plans import publish as pub
 from spillway.plans import site_jobs
 from spillway.plans.geo_jobs import reach_collection
 
@@ -46,3 +47,10 @@ def test_two_refreshes(spark, root, tmp_root):
     site_jobs.refresh_site(spark, root, "northvale", None, tmp_root)
     assert _files(tmp_root) == files
     assert {r.path: r for r in site_jobs.site_objects(spark, tmp_root).collect()} == rows
+
+
+def test_listing_reads_markers_only(spark, tmp_root):
+    docs = [("now", "now.geojson", "made up for the test"), ("now", "timestamp.txt", "2024-01-30T00:00:00")]
+    pub.publish_folders(spark.createDataFrame(docs, "folder string, name string, document string"), tmp_root)
+    listed = {r.path: r.content for r in pub.list_documents(spark, tmp_root, "now").collect()}
+    assert listed == {"now/now.geojson": None, "now/timestamp.txt": "2024-01-30T00:00:00"}
