@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from spillway.operators import blocks
 from spillway.operators import impact as imp
 from spillway.operators.network import DrainageNetwork, jump_to_roots
 
@@ -83,3 +84,37 @@ def test_reach_laws(spark, forest):
         assert all(recv[a] == b for a, b in zip(cols, cols[1:]))
         seen.extend(zip(cols, cols[1:]))
     assert sorted(seen) == sorted(edges)
+
+
+@pytest.mark.parametrize("side", [3, 8, 64])
+def test_paths_across_blocks_match_brute_force(spark, monkeypatch, side):
+    """A grid of 24 x 24 cells in blocks of several sizes, with winding paths and cells that have no row."""
+    monkeypatch.setattr(blocks, "BLOCK_SIDE", side)
+    rnd, size = random.Random(side), 24
+    recv = {(r, c): (r, c + 1) if r % 2 == 0 and c < size - 1 else (r, c - 1) if r % 2 and c else (r + 1, c) if r < size - 1 else None for r in range(size) for c in range(size)}
+    for cell in rnd.sample(sorted(recv), 40):
+        recv[cell] = (cell[0] + 1, cell[1]) if cell[0] < size - 1 else None
+    for cell in rnd.sample(sorted(recv), 5):
+        del recv[cell]
+    rows = [("co", 1, r, c, *(to or (None, None)), float(c), float(r), 0.25) for (r, c), to in recv.items()]
+    cells = spark.createDataFrame(rows, "company string, tile_id long, row int, col int, recv_row int, recv_col int, x double, y double, area_km2 double")
+    tiles = spark.createDataFrame([(1, size, size)], "tile_id long, n_rows int, n_cols int")
+    net = DrainageNetwork.build(cells, tiles)
+    assert net.exits.isEmpty() == (side == 64)
+
+    def path(cell):
+        while cell:
+            yield cell
+            cell = recv.get(cell)
+
+    starts = rnd.sample(sorted(recv), 15)
+    got = {((r.src_row, r.src_col), (r.row, r.col)): r.hops for r in net.downstream(spark.createDataFrame([(1, *s) for s in starts], "tile_id long, row int, col int")).collect()}
+    assert got == {(s, c): h for s in starts for h, c in enumerate(path(s))}
+    above = {}
+    for cell in recv:
+        for below in path(cell):
+            above[below] = above.get(below, 0) + 1
+    area = {(r.row, r.col): (r.n_cells, r.upstream_km2) for r in net.upstream_area().collect()}
+    assert area == {c: (above[c], above[c] / 4) for c in recv}
+    roots = {(r.row, r.col): (r.root_row, r.root_col, r.hops) for r in jump_to_roots(cells, ["tile_id"], ["row", "col"], ["recv_row", "recv_col"], 11).collect()}
+    assert roots == {c: (*list(path(c))[-1], len(list(path(c))) - 1) for c in recv}
