@@ -3,9 +3,10 @@
 Cells with the same monitors upstream are affected at the same times, so times are
 worked out once per segment: the stretch from a monitored cell or a confluence to
 the next one. Segments form a small drainage network of their own. Time is held as
-pieces (start, end and who discharges), cut at UTC midnight; each round of pointer doubling moves
-them on by 2**k segments and lays them over what is there, one task per segment and
-day. No task ever holds all discharges of a river mouth.
+pieces (start, end and who discharges), cut at UTC midnight. They are moved to every
+segment downstream in the same block of cells and laid over each other there, one segment
+and day at a time. Only what leaves a block goes on by pointer doubling from block to
+block. No task ever holds all discharges of a river mouth.
 """
 
 from __future__ import annotations
@@ -34,10 +35,17 @@ class Segments:
     network: DrainageNetwork
 
 
-def river_segments(monitored: DataFrame, network: DrainageNetwork, tiles: DataFrame, max_rounds: int) -> Segments:
-    """Segments of all cells downstream of the monitored cells (tile_id, row, col), which are included."""
+def river_segments(monitored: DataFrame, network: DrainageNetwork, tiles: DataFrame, max_rounds: int, off_raster: bool = False) -> Segments:
+    """Segments of all cells downstream of the monitored cells (tile_id, row, col), which are included.
+
+    ``off_raster`` keeps the cells of a tile that monitors lie in or flow leads to but the raster has no row for.
+    """
     sources = monitored.select(*CELL_KEY).distinct().withColumn("sources", F.lit(1).cast("long"))
-    affected = network.accumulate(sources, ["sources"]).select(*CELL_KEY).join(network.cells, CELL_KEY)
+    affected = network.accumulate(sources, ["sources"]).select(*CELL_KEY)
+    if off_raster:
+        affected = affected.join(network.cells.drop("company"), CELL_KEY, "left").join(tiles.select("tile_id", "company"), "tile_id")
+    else:
+        affected = affected.join(network.cells, CELL_KEY)
     donors = affected.where("recv_row is not null").groupBy("tile_id", F.col("recv_row").alias("row"), F.col("recv_col").alias("col")).agg(
         F.count("*").alias("n_donors"), F.min(F.struct("row", "col")).alias("donor")
     )
@@ -80,7 +88,8 @@ def lay_over(pieces: DataFrame) -> DataFrame:
     line = Window.partitionBy(*CELL_KEY, "day").orderBy("t")
     so_far = line.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     count, owner = F.sum("n").over(so_far), F.sum("who").over(so_far)
-    steps = pieces.select(*CELL_KEY, "day", F.explode(edges).alias("edge")).select(*CELL_KEY, "day", "edge.*")
+    # dealt out before each piece becomes two rows
+    steps = pieces.repartition(*CELL_KEY, "day").select(*CELL_KEY, "day", F.explode(edges).alias("edge")).select(*CELL_KEY, "day", "edge.*")
     steps = steps.withColumn("who", F.when(count == 0, NOBODY).when(count == 1, owner).otherwise(SEVERAL))
     changes = steps.withColumn("before", F.coalesce(F.lag("who").over(line), F.lit(NOBODY))).where("who <> before")
     return changes.withColumn("t1", F.lead("t").over(line)).where(F.col("who") != NOBODY).select(*CELL_KEY, "day", F.col("t").alias("t0"), "t1", "who")
@@ -88,11 +97,17 @@ def lay_over(pieces: DataFrame) -> DataFrame:
 
 def affected_pieces(sources: DataFrame, segments: Segments) -> DataFrame:
     """Pieces of every segment, from pieces (tile_id, row, col, day, t0, t1, who) at the monitored cells."""
-    pieces = materialize(lay_over(sources))
-    for jump in segments.network.jumps:
-        moved = pieces.join(jump, CELL_KEY).select("tile_id", F.col("to_row").alias("row"), F.col("to_col").alias("col"), "day", "t0", "t1", "who")
-        pieces = materialize(lay_over(pieces.unionByName(moved)))
-    return pieces
+    network, pieces = segments.network, sources.select(*CELL_KEY, "day", "t0", "t1", "who")
+
+    def moved(some: DataFrame, links: DataFrame) -> DataFrame:
+        return some.join(links, CELL_KEY).select("tile_id", F.col("to_row").alias("row"), F.col("to_col").alias("col"), "day", "t0", "t1", "who")
+
+    if not network.one_block_each:
+        entering = materialize(lay_over(moved(pieces, network.exits)))
+        for jump in network.entries:
+            entering = materialize(lay_over(entering.unionByName(moved(entering, jump))))
+        pieces = pieces.unionByName(entering)
+    return materialize(lay_over(moved(pieces, network.paths_in_blocks(pieces.select(*CELL_KEY).distinct()))))
 
 
 def placed_pieces(latest: DataFrame, discharges: DataFrame, tiles: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from test_network_random import N, forest, walk
 
 from spillway.operators import affected as af
+from spillway.operators.network import DrainageNetwork
 
 START = datetime(2024, 1, 1, 18, tzinfo=timezone.utc)
 MINUTES = 4000
@@ -85,3 +86,16 @@ def test_no_discharge_affects_nothing(spark, case):
     none = wet.where(F.lit(False))
     assert af.river_affected_time(none, segments).count() == 0
     assert af.affected_river_daily(none, segments).count() == 0
+
+
+def test_pieces_within_a_block_are_laid_over_once(spark, monkeypatch):
+    """A river of 40 cells with four monitors: all discharge reaches the mouth in one step."""
+    cells = spark.createDataFrame([("co", 1, 0, c, None if c == 39 else 0, None if c == 39 else c + 1) for c in range(40)], "company string, tile_id long, row int, col int, recv_row int, recv_col int")
+    tiles = spark.createDataFrame([(1, 1, 40)], "tile_id long, n_rows int, n_cols int")
+    pieces = spark.createDataFrame([(1, 0, c, 0, c, c + 5, c) for c in (0, 10, 20, 30)], "tile_id long, row int, col int, day long, t0 long, t1 long, who long")
+    segments = af.river_segments(pieces, DrainageNetwork.build(cells, tiles), tiles, 8)
+    calls, lay_over = [], af.lay_over
+    monkeypatch.setattr(af, "lay_over", lambda p: calls.append(1) or lay_over(p))
+    found = {(r.col, r.t0, r.t1, r.who) for r in af.affected_pieces(pieces, segments).collect()}
+    assert found == {(at, c, c + 5, c) for at in (0, 10, 20, 30) for c in (0, 10, 20, 30) if c <= at}
+    assert len(calls) == 1
