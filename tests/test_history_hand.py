@@ -84,3 +84,24 @@ def test_daily_minutes_sum_to_total(periods):
     totals = {r.monitor_id: r.total_min for r in hs.monitor_discharge_summary(d).collect()}
     for r in daily:
         assert r["sum(minutes)"] == pytest.approx(totals[r.monitor_id])
+
+
+def test_periods_cross_midnights_and_read_alerts_once(spark):
+    """Days that only repeat the state before them neither begin nor end a period."""
+    alerts = [
+        (1, "2024-01-01 10:00", "start"), (2, "2024-01-02 09:00", "start"), (3, "2024-01-04 00:00", "start"), (4, "2024-01-04 05:00", "stop"),
+        (5, "2024-01-05 01:00", "stop"), (6, "2024-01-07 02:00", "offline_start"), (7, "2024-01-07 03:00", "start"),
+    ]
+    when = lambda text: datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    rows = spark.createDataFrame([("co", 1, seq, when(ts), name) for seq, ts, name in alerts], "company string, monitor_id long, seq long, ts timestamp, alert string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(len(b))
+            yield b
+
+    periods = h.state_periods(rows.mapInPandas(counted, rows.schema), when("2024-01-08"))
+    got = [(r.state, r.start_seq, r.ongoing, r.duration_min) for r in periods.orderBy("start_seq").collect()]
+    assert got == [("discharging", 1, False, 67 * 60), ("dry", 4, False, 69 * 60), ("offline", 6, False, 60), ("discharging", 7, True, 21 * 60)]
+    assert read.value == len(alerts)
