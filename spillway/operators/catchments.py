@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.timecols import utc_day_number
+from spillway.operators.affected import river_segments
 from spillway.operators.impact import IMPACT_KEY, upstream_count
 from spillway.operators.network import CELL_KEY, DrainageNetwork, jump_to_roots
 from spillway.operators.ordered import with_next
 from spillway.operators.spills import SCOPE_CURRENT, SCOPE_RECENT, SCOPES, is_current, is_recent, place_rows
-from spillway.session import as_utc
+from spillway.session import as_utc, materialize
 from spillway.sources.grid import flow_exit_flags
 from spillway.sources.status import latest_status
 
@@ -179,6 +180,7 @@ def impact_timeline(
     tiles: DataFrame,
     companies: DataFrame,
     network: DrainageNetwork,
+    max_rounds: int,
     as_of=None,
     steps: int = 192,
     step_minutes: int = 15,
@@ -189,6 +191,9 @@ def impact_timeline(
     until the monitor's next poll, so it is expanded only to the poll times
     t = as_of - k * step inside that interval: an as-of join by generated
     ranges, without pairing every row with every time.
+
+    Spills are counted per river segment, whose cells all have the same monitors
+    upstream. What moves downstream is one list of counts per monitored cell.
     """
     end = as_utc(as_of)
     step_us = step_minutes * 60 * 1_000_000
@@ -203,42 +208,38 @@ def impact_timeline(
     k_max = F.least(F.floor((F.lit(end_us) - s_us) / step_us), F.lit(steps - 1))
     k_min = F.when(n_us.isNull(), F.lit(0)).otherwise(F.floor((F.lit(end_us) - n_us) / step_us) + 1)
     k_lo = F.greatest(k_min, F.lit(0))
-    live = rows.filter((n_us.isNull() | (n_us > F.lit(first_us))) & (k_lo <= k_max)).select(
-        "*", F.explode(F.sequence(k_lo, k_max)).alias("_k")
-    )
-    live = live.withColumn("t", F.timestamp_micros(F.lit(end_us) - F.col("_k").cast("long") * F.lit(step_us).cast("long")))
+    live = rows.filter((n_us.isNull() | (n_us > F.lit(first_us))) & (k_lo <= k_max))
     scopes = F.when(is_current(), F.array(F.lit(SCOPE_CURRENT), F.lit(SCOPE_RECENT))).when(
         is_recent(), F.array(F.lit(SCOPE_RECENT))
     )
-    spilling = live.filter(is_recent()).select(
-        "t", "company", "monitor_id", "x", "y", F.explode(scopes).alias("scope")
-    )
-    n_spill = spilling.groupBy("t", "company", "scope").agg(F.count(F.lit(1)).alias("n_spilling"))
-    placed = place_rows(spilling, tiles).drop("x", "y")
-    starts = placed.select(*CELL_KEY).distinct()
-    d = network.downstream(starts)
-    trace = placed.withColumnRenamed("row", "src_row").withColumnRenamed("col", "src_col").join(
-        d, ["tile_id", "src_row", "src_col"]
-    )
-    per_cell = trace.groupBy("t", "company", "scope", *CELL_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    per_co = per_cell.groupBy("t", "company", "scope").agg(
-        F.count(F.lit(1)).alias("n_cells"), F.max("_n").alias("max_upstream")
+    spilling = materialize(
+        live.filter(is_recent()).select("company", "x", "y", scopes.alias("_scopes"), F.sequence(k_lo, k_max).alias("_ks"))
     )
+
+    def each_poll(spills: DataFrame, *keep: str) -> DataFrame:
+        return spills.select(*keep, "_ks", F.explode("_scopes").alias("scope")).select(*keep, "scope", F.explode("_ks").alias("_k"))
+
+    n_spill = each_poll(spilling, "company").groupBy("_k", "company", "scope").agg(F.count(F.lit(1)).alias("n_spilling"))
+    placed = each_poll(place_rows(spilling, tiles), *CELL_KEY).groupBy(*CELL_KEY, "scope", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(placed.groupBy(*CELL_KEY, "scope").agg(F.collect_list(F.struct("_k", "_n")).alias("_polls")))
+    segments = river_segments(placed, network, tiles, max_rounds, off_raster=True).network
+    below = segments.downstream(placed).join(segments.cells.select("company", *CELL_KEY, "n_cells"), CELL_KEY)
+    met = placed.withColumnsRenamed({"row": "src_row", "col": "src_col"}).join(below, ["tile_id", "src_row", "src_col"])
+    # a segment's lists meet in one task before they become rows
+    met = met.repartition(*CELL_KEY).select("company", "scope", *CELL_KEY, "n_cells", F.inline("_polls"))
+    per_segment = met.groupBy("company", "scope", *CELL_KEY, "n_cells", "_k").agg(F.sum("_n").alias("_n"))
+    per_co = per_segment.groupBy("_k", "company", "scope").agg(F.sum("n_cells").alias("n_cells"), F.max("_n").alias("max_upstream"))
     mapped = tiles.select("company").distinct().join(
         companies.filter(F.col("active")).select("company"), "company", "left_semi"
     )
     spine = mapped.select(
         "company",
         F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_k"),
-    ).select(
-        "company",
-        F.timestamp_micros(F.lit(end_us) - F.col("_k").cast("long") * F.lit(step_us).cast("long")).alias("t"),
-        F.explode(F.array(*[F.lit(s) for s in SCOPES])).alias("scope"),
-    )
-    out = spine.join(n_spill, ["t", "company", "scope"], "left").join(per_co, ["t", "company", "scope"], "left")
+    ).select("company", "_k", F.explode(F.array(*[F.lit(s) for s in SCOPES])).alias("scope"))
+    out = spine.join(n_spill, ["_k", "company", "scope"], "left").join(per_co, ["_k", "company", "scope"], "left")
     zero = F.lit(0).cast("long")
     return out.select(
-        "t", "company", "scope",
+        F.timestamp_micros(F.lit(end_us) - F.col("_k").cast("long") * F.lit(step_us).cast("long")).alias("t"), "company", "scope",
         F.coalesce("n_spilling", zero).alias("n_spilling"),
         F.coalesce("n_cells", zero).alias("n_cells"),
         F.coalesce("max_upstream", zero).alias("max_upstream"),

@@ -61,4 +61,4 @@ def impact_change_between_snapshots(spark: SparkSession, root: str, as_of=None)
 def impact_timeline(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Spilling monitors and impacted cells per company and scope at every poll of two days."""
     inp = Inputs(spark, root)
-    return cm.impact_timeline(inp.status_clean, inp.tiles, inp.companies, inp.network(), as_of)
+    return cm.impact_timeline(inp.status_clean, inp.tiles, inp.companies, inp.network(), inp.max_rounds, as_of)
