@@ -1,21 +1,28 @@
 """Downstream impact of spills: trace, counts, names, density and reaches.
 
 All companies and both time scopes go through one plan: the scope is a
-column, the trace is computed once from the distinct start cells of the
-recent scope (a superset of the current one), and the measures come from a
-single aggregation over the trace.
+column, and paths are followed once from the distinct start cells of the
+recent scope (a superset of the current one).
+
+Cells with the same spills upstream have the same names and counts, so these are
+worked out once per section of river (see ``spill_sections``) and joined to its
+cells last. The trace has a row per spill and cell; only its own readers need it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.reproject import with_wgs84
 from spillway.operators.network import CELL_KEY, DrainageNetwork, jump_to_roots
 from spillway.operators.spills import SCOPE_CURRENT, SCOPE_RECENT, SCOPES, is_current, is_recent, place_rows, spill_scopes
+from spillway.session import materialize
 
 IMPACT_KEY = ["scope", "company", "tile_id", "row", "col"]
+SECTION_KEY = ["tile_id", "first_start", "n_starts"]
 
 
 def source_label() -> F.Column:
@@ -37,13 +44,51 @@ def trace_from_placed(placed: DataFrame, network: DrainageNetwork) -> DataFrame:
     return p.join(d, ["tile_id", "src_row", "src_col"]).select(*keep, *CELL_KEY, "hops")
 
 
-def spill_trace(latest: DataFrame, tiles: DataFrame, network: DrainageNetwork) -> DataFrame:
-    """(scope, company, monitor_id, label, tile_id, row, col, hops) for both scopes."""
+def placed_spills(latest: DataFrame, tiles: DataFrame) -> DataFrame:
+    """(scope, company, monitor_id, label, tile_id, row, col): the spills of both scopes in their own cells."""
     rows = spill_scopes(latest).select(
         "scope", "company", "monitor_id", source_label().alias("label"), "x", "y"
     )
-    placed = place_rows(rows, tiles).drop("x", "y")
-    return trace_from_placed(placed, network)
+    return place_rows(rows, tiles).drop("x", "y")
+
+
+def spill_trace(latest: DataFrame, tiles: DataFrame, network: DrainageNetwork) -> DataFrame:
+    """(scope, company, monitor_id, label, tile_id, row, col, hops) for both scopes."""
+    return trace_from_placed(placed_spills(latest, tiles), network)
+
+
+@dataclass
+class SpillSections:
+    """`cells`: every cell below a spill with its section; `measures`: n_upstream and sorted source names per scope and section."""
+
+    cells: DataFrame
+    measures: DataFrame
+
+    def impacted_cells(self) -> DataFrame:
+        return self.cells.join(self.measures.select("scope", "company", *SECTION_KEY), SECTION_KEY).select(*IMPACT_KEY)
+
+
+def _cell_number(row: str, col: str) -> F.Column:
+    return F.shiftleft(F.col(row).cast("long"), 32) + F.col(col)
+
+
+def spill_sections(latest: DataFrame, tiles: DataFrame, network: DrainageNetwork) -> SpillSections:
+    """Group the cells below spills by the start cells upstream of them, and the spills by these sections.
+
+    All cells below one start lie on its path, and along a path starts are only
+    ever added. So the lowest start above a cell and their number name the whole set.
+    """
+    placed = materialize(placed_spills(latest, tiles))
+    paths = network.downstream(placed.select(*CELL_KEY))
+    cells = materialize(
+        paths.groupBy(*CELL_KEY).agg(F.min(_cell_number("src_row", "src_col")).alias("first_start"), F.count(F.lit(1)).alias("n_starts"))
+    )
+    one_each = cells.groupBy(*SECTION_KEY).agg(F.min(_cell_number("row", "col")).alias("cell"))
+    starts = paths.withColumn("cell", _cell_number("row", "col")).join(one_each, ["tile_id", "cell"]).select(
+        *SECTION_KEY, F.col("src_row").alias("row"), F.col("src_col").alias("col")
+    )
+    found = placed.join(starts, CELL_KEY).groupBy("scope", "company", *SECTION_KEY).agg(*_measures())
+    return SpillSections(cells, materialize(found))
 
 
 def downstream_trace(trace: DataFrame) -> DataFrame:
@@ -52,12 +97,14 @@ def downstream_trace(trace: DataFrame) -> DataFrame:
     )
 
 
+def _measures() -> list[F.Column]:
+    """n_upstream and sorted source names; a monitor without any name counts as an empty one."""
+    return [F.count(F.lit(1)).alias("n_upstream"), F.array_sort(F.collect_list(F.coalesce("label", F.lit("")))).alias("sources")]
+
+
 def upstream_measures(trace: DataFrame) -> DataFrame:
-    """n_upstream and sorted source names per scope and impacted cell; a monitor without any name counts as an empty one."""
-    return trace.groupBy(*IMPACT_KEY).agg(
-        F.count(F.lit(1)).alias("n_upstream"),
-        F.array_sort(F.collect_list(F.coalesce("label", F.lit("")))).alias("sources"),
-    )
+    """n_upstream and sorted source names per scope and impacted cell."""
+    return trace.groupBy(*IMPACT_KEY).agg(*_measures())
 
 
 def impacted_cells(trace: DataFrame) -> DataFrame:
@@ -77,8 +124,8 @@ def upstream_count(latest: DataFrame, tiles: DataFrame, network: DrainageNetwork
     return found.select("company", *CELL_KEY, "s.*").where("n_upstream > 0").select(*IMPACT_KEY, "n_upstream")
 
 
-def upstream_sources(trace: DataFrame) -> DataFrame:
-    return trace.groupBy(*IMPACT_KEY).agg(F.array_sort(F.collect_list(F.coalesce("label", F.lit("")))).alias("sources"))
+def upstream_sources(sections: SpillSections) -> DataFrame:
+    return sections.cells.join(sections.measures, SECTION_KEY).select(*IMPACT_KEY, "sources")
 
 
 def with_area(counts: DataFrame, network: DrainageNetwork) -> DataFrame:
@@ -94,14 +141,21 @@ def spills_per_area(counts: DataFrame, network: DrainageNetwork) -> DataFrame:
     )
 
 
+POINT_COLUMNS = ["scope", "company", "tile_id", "row", "col", "x", "y", "n_upstream", "upstream_km2", "per_km2", "sources"]
+
+
 def impact_points(trace: DataFrame, network: DrainageNetwork) -> DataFrame:
-    """One row per scope and impacted cell with the three measures and the centre."""
+    """One row per scope and impacted cell of a trace with the three measures and the centre."""
     centres = network.cells.select(*CELL_KEY, "x", "y")
-    m = with_area(upstream_measures(trace), network).join(centres, CELL_KEY, "left")
-    return m.select(
-        "scope", "company", "tile_id", "row", "col", "x", "y",
-        "n_upstream", "upstream_km2", "per_km2", "sources",
-    )
+    return with_area(upstream_measures(trace), network).join(centres, CELL_KEY, "left").select(*POINT_COLUMNS)
+
+
+def section_points(sections: SpillSections, network: DrainageNetwork) -> DataFrame:
+    """The impact points of both scopes with their section. Names join last, so they are dealt out once per section, not per cell."""
+    area = network.upstream_area().select(*CELL_KEY, "upstream_km2")
+    cells = sections.cells.join(area, CELL_KEY, "left").join(network.cells.select(*CELL_KEY, "x", "y"), CELL_KEY, "left")
+    per_km2 = F.try_divide(F.col("n_upstream").cast("double"), F.col("upstream_km2"))
+    return cells.join(sections.measures, SECTION_KEY).withColumn("per_km2", per_km2).select(*POINT_COLUMNS, *SECTION_KEY[1:])
 
 
 def reach_vertices(impacted: DataFrame, network: DrainageNetwork, max_rounds: int) -> DataFrame:

@@ -83,6 +83,20 @@ def test_upstream_counts_names_and_area(spark, grid):
     assert {k for k in got if k[0] == "excl_48hrs"} == {("excl_48hrs", c) for c in (1, 3, 4, 5, 7)}
 
 
+def test_names_are_held_once_per_section(spark, grid):
+    """Cells below the same spills share one list; their points are those of the trace."""
+    tiles, cells, net = grid
+    sections = imp.spill_sections(status_rows(spark), tiles, net)
+    held = {(r.scope, tuple(r.sources)) for r in sections.measures.collect()}
+    recent = {("incl_48hrs", names) for names in [("A", "C"), ("B",), ("A", "B", "C"), ("E",)]}
+    assert held == recent | {("excl_48hrs", ("A", "C")), ("excl_48hrs", ("E",))}
+    assert sections.measures.where("scope = 'incl_48hrs'").count() == 4
+    points = imp.section_points(sections, net).select(*imp.POINT_COLUMNS)
+    trace = imp.spill_trace(status_rows(spark), tiles, net)
+    assert sorted(map(str, points.collect())) == sorted(map(str, imp.impact_points(trace, net).collect()))
+    assert sorted(sections.impacted_cells().collect()) == sorted(imp.impacted_cells(trace).collect())
+
+
 def test_reaches_split_at_confluence(spark, grid):
     tiles, cells, net = grid
     trace = imp.spill_trace(status_rows(spark), tiles, net)
