@@ -96,6 +96,13 @@ def test_failed_company_keeps_its_set_and_holds_back_the_global_marker(spark, sm
     assert _text(tmp_root, "downstream_impact/global_timestamp.txt") == "2024-01-29T12:00:00"
 
 
+def test_read_back_objects_carry_no_document_text(spark, small, tmp_root):
+    pj.geojson_export(spark, small, None, tmp_root)
+    found = pj.published_objects(spark, tmp_root)
+    assert found.columns == ["path", "company", "as_of", "n_features", "content"]
+    assert found.where("content is not null or n_features is null").count() == 0
+
+
 def test_refresh_writes_a_marker_for_every_company(spark, small, tmp_root):
     rows = pj.all_company_impact_refresh(spark, small, None, tmp_root)
     assert rows.filter("lon is null").count() == 0
