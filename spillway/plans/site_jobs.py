@@ -19,7 +19,7 @@ from spillway.operators import geometry as geo
 from spillway.operators import history as h
 from spillway.operators.spills import SCOPE_RECENT
 from spillway.plans import publish as pub
-from spillway.plans.geo_jobs import impact_rows_wgs84, reaches_wgs84
+from spillway.plans.geo_jobs import impact_points_wgs84, reaches_wgs84
 from spillway.plans.inputs import Inputs
 from spillway.plans.publish_jobs import HISTORY_DATASET, REPLACE_FIRST_AS_OF, history_documents
 from spillway.session import materialize, ts_lit
@@ -30,17 +30,10 @@ FOLDERS = ["now", "info_now", HISTORY_DATASET]
 SITE = "site"
 
 
-def _one_company(spark: SparkSession, root: str, company: str) -> Inputs:
-    """The tables of a folder with one company alone, so that no other's status is read or mapped."""
-    inp = Inputs(spark, root)
-    inp.companies = inp.companies.where(F.col("company") == company)
-    return inp
-
-
 def _maps(inp: Inputs, reaches: DataFrame, as_of) -> DataFrame:
     """(folder, name, n_items, document): the map, its copy for the archive, and the impact points."""
     lines = geo.reach_collection(reaches, inp.companies, [SCOPE_RECENT]).select(F.col("n_lines").alias("n_items"), "document")
-    points = geo.impact_point_collection(impact_rows_wgs84(inp, as_of), inp.companies, [SCOPE_RECENT])
+    points = geo.impact_point_collection(impact_points_wgs84(inp, as_of), inp.companies, [SCOPE_RECENT])
     places = F.array(
         F.struct(F.lit("now").alias("folder"), F.lit("now.geojson").alias("name")),
         F.struct(F.lit(ARCHIVE).alias("folder"), F.concat(archive_stamp(ts_lit(as_of)), F.lit(".geojson")).alias("name")),
@@ -73,7 +66,7 @@ def single_company_impact_archive(
     spark: SparkSession, root: str, company: str = "northvale", as_of=None, out_root: str | None = None
 ) -> DataFrame:
     """Publish one company's map and impact points, archive the map under the run's time, and return its reaches."""
-    inp = _one_company(spark, root, company)
+    inp = Inputs(spark, root, company)
     reaches = materialize(reaches_wgs84(inp, as_of).where(F.col("scope") == SCOPE_RECENT))
     _publish(_maps(inp, reaches, as_of), as_of, pub.publish_root(spark, out_root))
     return reaches.select(
@@ -83,7 +76,7 @@ def single_company_impact_archive(
 
 def refresh_site(spark: SparkSession, root: str, company: str, as_of, out: str) -> None:
     """One run of the whole job; repeating it with the same as_of leaves the same objects."""
-    inp = _one_company(spark, root, company)
+    inp = Inputs(spark, root, company)
     clean, unknown = split_alerts(inp.table("edm_alerts").where(F.col("company") == company), materialize)
     unknown.write.mode("overwrite").parquet(f"{out}/quarantine/alerts")
     closed = h.close_open_intervals(h.tagged_periods(h.state_periods(clean, as_of)), as_of)
