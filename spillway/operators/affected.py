@@ -85,11 +85,12 @@ def lay_over(pieces: DataFrame) -> DataFrame:
     several = F.col("who") == SEVERAL
     n, who = F.when(several, 2).otherwise(1), F.when(several, 0).otherwise(F.col("who"))
     edges = F.array(F.struct(F.col("t0").alias("t"), n.alias("n"), who.alias("who")), F.struct(F.col("t1").alias("t"), (-n).alias("n"), (-who).alias("who")))
-    line = Window.partitionBy(*CELL_KEY, "day").orderBy("t")
+    line = Window.partitionBy("place", *CELL_KEY, "day").orderBy("t")
     so_far = line.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     count, owner = F.sum("n").over(so_far), F.sum("who").over(so_far)
-    # dealt out before each piece becomes two rows
-    steps = pieces.repartition(*CELL_KEY, "day").select(*CELL_KEY, "day", F.explode(edges).alias("edge")).select(*CELL_KEY, "day", "edge.*")
+    # dealt out before each piece becomes two rows, and sorted by one number first, which is faster than by four
+    place = F.xxhash64(*CELL_KEY, "day").alias("place")
+    steps = pieces.repartition(*CELL_KEY, "day").select(place, *CELL_KEY, "day", F.explode(edges).alias("edge")).select("place", *CELL_KEY, "day", "edge.*")
     steps = steps.withColumn("who", F.when(count == 0, NOBODY).when(count == 1, owner).otherwise(SEVERAL))
     changes = steps.withColumn("before", F.coalesce(F.lag("who").over(line), F.lit(NOBODY))).where("who <> before")
     return changes.withColumn("t1", F.lead("t").over(line)).where(F.col("who") != NOBODY).select(*CELL_KEY, "day", F.col("t").alias("t0"), "t1", "who")
