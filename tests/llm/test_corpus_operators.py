@@ -104,6 +104,18 @@ def test_pieces_equal_the_library_and_decode(spark, docs, nothing, rows):
     assert sentencepieces.encode(nothing).count() == 0
 
 
+def test_neighbours_are_judged_once(monkeypatch):
+    """Also after the encoder has forgotten its units."""
+    asked = []
+    judge = sentencepieces.PieceModel.may_follow
+    monkeypatch.setattr(sentencepieces.PieceModel, "may_follow", lambda *a: asked.append(a[1:]) or judge(*a))
+    encoder = sentencepieces.Encoder(sentencepieces.PieceModel(sentencepieces.default_model_path()))
+    first = encoder.encode(["overflow monitors upstream"])[0].tolist()
+    count = len(asked)
+    encoder.forget()
+    assert count and encoder.encode(["overflow monitors upstream"])[0].tolist() == first and len(asked) == count
+
+
 def test_pieces_of_texts_with_nul_characters(spark):
     """Made-up texts that hold U+0000 at the start, inside a word, alone and in runs."""
     import sentencepiece
